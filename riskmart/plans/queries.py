@@ -29,6 +29,7 @@ from riskmart.plans.warehouse import Warehouse
 from riskmart.schemas import DEMOGRAPHIC_FIELDS, FACT_COLUMNS, INTERVENTION_FIELDS
 from riskmart.session import fresh_dir, work_root
 from riskmart.sources import tables as tb
+from riskmart.streaming import landing_stream
 
 # Run parameters of the named queries.
 RUN_BATCH_ID = "5f0c9a2e-8b1d-4c3a-9e7f-1a2b3c4d5e6f"
@@ -411,3 +412,34 @@ def migrate_lineage(spark: SparkSession, root: str) -> DataFrame:
     _, wh = _fresh_warehouse(spark, root, "migrate_lineage")
     maintenance.migrate_lineage(wh, RUN_TIME.replace(tzinfo=None))
     return wh.table("fact_student_scores").select(*maintenance.MIGRATION_COLUMNS)
+
+
+# ---- streams --------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = fresh_dir(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_landing_metrics(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_landing_metrics")
+    landing_stream.run_to_end(landing_stream.start_landing_metrics(spark, tb.table_path(root, "score_records"),
+                                                                   out, ckpt))
+    return landing_stream.current_landing_metrics(spark, out, tb.landed_files(spark, root))
+
+
+def _bronze_stream(spark: SparkSession, root: str, purpose: str) -> landing_stream.BronzeStream:
+    out, ckpt = _stream_dirs(spark, purpose)
+    trained = current_model(spark, root)
+    stream = landing_stream.BronzeStream(spark, out, tb.landed_files(spark, root), trained.model,
+                                         RUN_BATCH_ID, RUN_TIME)
+    landing_stream.run_to_end(stream.start(tb.table_path(root, "score_records"), ckpt))
+    return stream
+
+
+def stream_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    return _bronze_stream(spark, root, "stream_bronze_to_silver").silver()
+
+
+def stream_at_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return _bronze_stream(spark, root, "stream_at_risk_alerts").alerts()
