@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import floor_div
+from riskmart.session import ship_package
 
 
 def _splits(df: DataFrame, column: str, buckets: int) -> list[float]:
@@ -79,6 +80,7 @@ def _within_landing_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def overtaken_counts(landings: DataFrame, bucket_rows: int = 50_000) -> DataFrame:
     """landing_id -> number of landings exported later but landed earlier (zeros included)."""
+    ship_package(landings.sparkSession)
     pts = landings.select("landing_id",
                           F.unix_micros("exported_at").cast("double").alias("e"),
                           F.unix_micros("landed_at").cast("double").alias("l")).checkpoint(eager=True)

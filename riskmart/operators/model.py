@@ -49,7 +49,7 @@ def stratified_split(training: DataFrame, seed: int = SEED, fraction: float = TE
     """
     hashed = training.withColumn("_h", F.xxhash64(F.lit(seed), "landing_id", "line_no"))
     numbered = number_rows(hashed, [LABEL, "_h", "landing_id", "line_no"], "_rank")
-    sizes = training.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = numbered.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(LABEL).rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(LABEL, test_quota(F.col("_n"), fraction).alias("_quota"),
                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

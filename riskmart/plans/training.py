@@ -129,7 +129,7 @@ class ModelRegistry:
 def train_risk_model(training: DataFrame, registry: ModelRegistry, trained_at: dt.datetime | None = None,
                      **forest_overrides) -> tuple[TrainedModel, DataFrame]:
     """Split, fit, evaluate on held-out rows, save and register. Returns the model and its test rows."""
-    spark = training.sparkSession
+    training = training.checkpoint(eager=True)
     split = M.stratified_split(training).checkpoint(eager=True)
     train_rows = M.weighted_train_rows(split).checkpoint(eager=True)
     model = M.fit_forest(train_rows, **forest_overrides)

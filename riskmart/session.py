@@ -8,8 +8,11 @@ a private temporary folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +41,7 @@ def build_session(master: str | None = None, app_name: str = "riskmart",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     work_root(spark)
+    ship_package(spark)
     return spark
 
 
@@ -71,3 +75,29 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/riskmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (Arrow-batched steps run there).
+
+    Zips the installed package once per application into the work root and
+    adds it with ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    from riskmart.sources import fs
+
+    package = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(package.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                archive.write(path, str(Path(package.name) / path.relative_to(package)))
+    target = f"{work_root(spark)}/riskmart/pyfiles-{uuid.uuid4().hex[:12]}/riskmart.zip"
+    fs.write_bytes(spark, target, buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
