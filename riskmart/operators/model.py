@@ -28,6 +28,9 @@ TEST_FRACTION = 0.2
 # Forest settings: 300 trees, depth at most 6, at least 5 rows per leaf, seed 42.
 FOREST_PARAMS = dict(numTrees=300, maxDepth=6, minInstancesPerNode=5, featureSubsetStrategy="sqrt",
                      impurity="gini", seed=SEED)
+# Execution settings only: more tree nodes per pass over the data, and node ids
+# cached with the rows instead of re-walking every tree on each pass.
+FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
 
 # Stands in for a missing category so that "missing" is a level of its own.
 MISSING_LEVEL = "\u0000missing"
@@ -116,6 +119,7 @@ def risk_pipeline(**forest_overrides) -> Pipeline:
     """
     fill = ", ".join(f"coalesce({c}, '{MISSING_LEVEL}') AS {c}_text" for c in CATEGORY_FIELDS)
     params = dict(FOREST_PARAMS)
+    params.update(FOREST_EXECUTION)
     params.update(forest_overrides)
     return Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__"),

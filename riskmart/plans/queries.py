@@ -175,8 +175,10 @@ def train_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    registry = training.ModelRegistry(spark, fresh_dir(spark, "train_risk_model"))
+    """Fit, evaluate, save and register a model for this folder; later queries use it."""
+    registry = training.ModelRegistry(spark, _model_root(spark, root))
     trained, _ = training.train_risk_model(_training(spark, root), registry)
+    _MODELS[os.path.abspath(root)] = trained
     return training.registry_frame(spark, trained.registry_row)
 
 
@@ -191,8 +193,9 @@ def predict_probability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    registry = training.ModelRegistry(spark, fresh_dir(spark, "holdout_confusion_matrix"))
-    trained, test = training.train_risk_model(_training(spark, root), registry)
+    """The current model on the test part of the split it was trained with (the split is repeatable)."""
+    trained = current_model(spark, root)
+    test = M.stratified_split(_training(spark, root)).where(F.col("split") == "test")
     scored = M.score_rows(trained.model, test)
     return evaluate.confusion_matrix(scored.select(F.col("is_at_risk").alias("actual"),
                                                    F.col("predicted_risk").alias("predicted")))

@@ -115,7 +115,9 @@ def stage_batch(spark: SparkSession, lk: Lake, landed_files: DataFrame, score_re
     lines = bronze.parsed_lines(score_records).checkpoint(eager=True)
     status = bronze.landing_status(landed_files, lines).checkpoint(eager=True)
     lake.quarantine(status, lk.quarantine, ctx.batch_id)
-    clean = bronze.clean_rows(lines, status)
+    clean = bronze.clean_rows(lines, status).checkpoint(eager=True)
+    if clean.isEmpty():
+        raise NoAcceptedLanding(f"batch {ctx.batch_id}: no landing was accepted")
     scored = score_rows(ctx.model, clean).drop("probability")
     silver = lake.write_silver(scored.drop("landed_at"), lk.silver, ctx.run_time, ctx.batch_id)
     landed = status.select("landing_id", "landed_at")
@@ -211,6 +213,9 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
     if done is not None:
         landed_files = landed_files.join(done, "landing_id", "left_anti")
         score_records = score_records.join(done, "landing_id", "left_anti")
+    prior_ledger = _ledger(wh)
+    if prior_ledger is not None and landed_files.isEmpty():
+        return prior_ledger.select("landing_id", "seq", "status", "fact_rows", "new_demographics", "new_interventions")
     lake.archive_bronze(spark, lk.archive, landed_files, score_records, ctx.run_date, ctx.batch_id)
     lines = bronze.parsed_lines(score_records).checkpoint(eager=True)
     status = bronze.landing_status(landed_files, lines)
@@ -223,6 +228,8 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
     lake.quarantine(status, lk.quarantine, ctx.batch_id)
     clean = bronze.clean_rows(lines, status).join(status.select("landing_id", "seq", "batch_id"), "landing_id")
     scored = score_rows(ctx.model, clean).drop("probability").checkpoint(eager=True)
+    if scored.isEmpty():
+        raise NoAcceptedLanding(f"run {ctx.batch_id}: no landing was accepted")
     (scored.select(*lake.SILVER_COLUMNS, F.lit(ctx.run_date).alias("dt"), "batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt", "batch_id").parquet(lk.silver))
