@@ -26,8 +26,14 @@ LINE_KEY = ["landing_id", "line_no"]
 
 
 def distinct_lines(score_records: DataFrame) -> DataFrame:
-    """One row per (landing_id, line_no); copies of a line are identical, so either is kept."""
-    return score_records.dropDuplicates(LINE_KEY)
+    """One row per (landing_id, line_no).
+
+    Rows equal in (landing_id, line_no) are identical copies, so a distinct
+    over all columns is the same as keeping one row per key, and it runs as
+    a hash aggregate (combined on the map side) instead of the sort-based
+    aggregate that keeping the first string value of each key requires.
+    """
+    return score_records.select(*LINE_KEY, *CATEGORY_FIELDS, *SCORE_FIELDS, "overflow").distinct()
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:
@@ -197,9 +203,8 @@ def check_score_range(score_records: DataFrame) -> DataFrame:
 
 def bronze_quality_report(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
     """Profile of every landing: stored rows, repeats, null and odd scores, untrimmed text."""
-    copies = score_records.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in CATEGORY_FIELDS + SCORE_FIELDS + ("overflow",)])
+    columns = [*LINE_KEY, *CATEGORY_FIELDS, *SCORE_FIELDS, "overflow"]
+    copies = score_records.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     lines = parse_fields(copies).join(copies.select(*LINE_KEY, "copies"), LINE_KEY)
     fractional = sum(F.when(F.col(c).isNotNull() & (F.col(c) != F.floor(F.col(c))), 1).otherwise(0)
                      for c in SCORE_FIELDS)

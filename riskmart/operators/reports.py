@@ -25,24 +25,29 @@ def performance_by_education(fact: DataFrame, dim_demographics: DataFrame) -> Da
 
     Levels group on trimmed, case-insensitive text, labelled by the smallest
     trimmed spelling. The mean is exact: integer sums, one half-up rounding.
-    The join runs against the small dimension and the aggregate is partial
-    on the map side, so the fact is scanned once with only four columns.
+    The fact is first reduced per demographic_id with a numeric hash
+    aggregate (combined on the map side), so only one row per member meets
+    the dimension, and the text grouping runs on that small result.
     """
+    total = F.col("math_score") + F.col("reading_score") + F.col("writing_score")
+    per_member = (fact.where(F.col("demographic_id").isNotNull())
+                  .groupBy("demographic_id")
+                  .agg(F.count(F.lit(1)).alias("rows"),
+                       F.sum(total.cast("long")).alias("score_sum"),
+                       F.count(total).alias("scored")))
     dim = dim_demographics.select(
         "demographic_id",
         match_key("parental_education").alias("level_key"),
         trim_spaces("parental_education").alias("level_text"))
-    total = F.col("math_score") + F.col("reading_score") + F.col("writing_score")
-    grouped = (fact.select("demographic_id", "math_score", "reading_score", "writing_score")
-               .join(dim, "demographic_id")
+    grouped = (per_member.join(dim, "demographic_id")
                .groupBy("level_key")
                .agg(F.min("level_text").alias("parental_education"),
-                    F.count(F.lit(1)).alias("total_students"),
-                    F.sum(total.cast("long")).alias("score_sum"),
-                    F.count(total).alias("scored")))
+                    F.sum("rows").alias("total_students"),
+                    F.sum("score_sum").alias("score_sum"),
+                    F.sum("scored").alias("scored")))
     return grouped.select(
         "parental_education",
-        "total_students",
+        F.col("total_students").cast("long").alias("total_students"),
         round_mean_of_three(F.col("score_sum"), F.col("scored")).alias("average_overall_score"))
 
 

@@ -29,14 +29,18 @@ def members(staged: DataFrame, fields) -> DataFrame:
     """Distinct members among staged rows, each in its smallest trimmed spelling.
 
     Output: the spelling columns, their match keys and ``staged_rows``.
-    A partial aggregate; a member holding a third of all rows is combined
-    on the map side before the shuffle.
+    Rows are first counted per distinct raw text (a hash aggregate combined
+    on the map side, so a member holding a third of all rows never meets
+    one task whole); spellings are then chosen over those few distinct
+    texts.
     """
-    keyed = with_match_keys(staged, fields)
+    texts = staged.groupBy(*fields).agg(F.count(F.lit(1)).alias("_rows"))
+    keyed = with_match_keys(texts, fields)
     spelling = F.struct(*[trim_spaces(c).alias(c) for c in fields])
     grouped = keyed.groupBy(*_keys(fields)).agg(
-        F.min(spelling).alias("_spelling"), F.count(F.lit(1)).alias("staged_rows"))
-    return grouped.select(*[F.col(f"_spelling.{c}").alias(c) for c in fields], *_keys(fields), "staged_rows")
+        F.min(spelling).alias("_spelling"), F.sum("_rows").alias("staged_rows"))
+    return grouped.select(*[F.col(f"_spelling.{c}").alias(c) for c in fields], *_keys(fields),
+                          F.col("staged_rows").cast("long").alias("staged_rows"))
 
 
 def distinct_members(staged: DataFrame) -> DataFrame:

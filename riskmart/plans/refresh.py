@@ -181,7 +181,8 @@ def _members_in_sequence(scored: DataFrame, dim: DataFrame, id_col: str, fields)
     what one upsert per landing in arrival order assigns.
     """
     keys = [f"_key_{c}" for c in fields]
-    keyed = scored.withColumns({f"_key_{c}": match_key(c) for c in fields})
+    texts = scored.groupBy(*fields, "seq").agg(F.count(F.lit(1)).alias("_rows"))
+    keyed = texts.withColumns({f"_key_{c}": match_key(c) for c in fields})
     per_landing = keyed.groupBy(*keys, "seq").agg(
         F.min(F.struct(*[trim_spaces(c).alias(c) for c in fields])).alias("_spelling"))
     first = per_landing.groupBy(*keys).agg(F.min(F.struct("seq", "_spelling")).alias("_first"))
