@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskmart.operators.bronze import LINE_KEY
 from riskmart.schemas import CATEGORY_FIELDS, SCORE_FIELDS
@@ -72,6 +73,20 @@ def quarantine(status: DataFrame, quarantine_root: str, batch_id: str) -> DataFr
 
 
 SILVER_COLUMNS = ["landing_id", "line_no", "source_file", *CATEGORY_FIELDS, *SCORE_FIELDS, "predicted_risk"]
+SILVER_SCHEMA = T.StructType(
+    [T.StructField("landing_id", T.LongType()), T.StructField("line_no", T.LongType()),
+     T.StructField("source_file", T.StringType())]
+    + [T.StructField(c, T.StringType()) for c in CATEGORY_FIELDS]
+    + [T.StructField(c, T.DoubleType()) for c in SCORE_FIELDS]
+    + [T.StructField("predicted_risk", T.IntegerType()), T.StructField("dt", T.DateType()),
+       T.StructField("batch_id", T.StringType())])
+
+
+def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
+    """All of silver with its fixed schema (empty when nothing was written yet)."""
+    if not fs.exists(spark, silver_root):
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_root)
 
 
 def write_silver(scored: DataFrame, silver_root: str, run_time: dt.datetime, batch_id: str) -> DataFrame:
@@ -85,6 +100,6 @@ def write_silver(scored: DataFrame, silver_root: str, run_time: dt.datetime, bat
 
 def read_silver_batch(spark: SparkSession, silver_root: str, run_date: dt.date, batch_id: str) -> DataFrame:
     """One batch of silver; partition pruning reads only its folder."""
-    return (spark.read.parquet(silver_root)
+    return (read_silver(spark, silver_root)
             .where((F.col("dt") == F.lit(run_date)) & (F.col("batch_id") == F.lit(batch_id)))
             .select(*SILVER_COLUMNS, "dt", "batch_id"))

@@ -361,18 +361,26 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
 # ---- jobs ---------------------------------------------------------------------
 
 def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The fact readers see after a full refresh (the previous one if the run published nothing)."""
     lk, wh = _fresh_warehouse(spark, root, "medallion_refresh")
     lf, sr = _bronze(spark, root)
-    refresh.medallion_refresh(spark, lk, root, lf, sr, _context(spark, root))
+    try:
+        refresh.medallion_refresh(spark, lk, root, lf, sr, _context(spark, root))
+    except refresh.NoAcceptedLanding:
+        pass
     return refresh.current_fact(wh)
 
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Counters stored with the load record of a full refresh, read back."""
-    lk, wh = _fresh_warehouse(spark, root, "run_metrics")
+    """Counters a full refresh keeps in its run log, read back."""
+    lk, _ = _fresh_warehouse(spark, root, "run_metrics")
     lf, sr = _bronze(spark, root)
-    record = refresh.medallion_refresh(spark, lk, root, lf, sr, _context(spark, root))
-    return spark.read.parquet(record.extras["run_metrics"]).select(
+    ctx = _context(spark, root)
+    try:
+        refresh.medallion_refresh(spark, lk, root, lf, sr, ctx)
+    except refresh.NoAcceptedLanding:
+        pass
+    return spark.read.parquet(f"{refresh.run_log(lk, ctx.batch_id)}/run_metrics").select(
         "landing_id", "rows_ingested", "rows_dropped", "rows_loaded", "predicted_at_risk", "predicted_pct")
 
 
@@ -394,9 +402,13 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     lf, sr = _bronze(spark, root)
     first = lf.where(F.col("landed_at") <= F.lit(INCREMENTAL_CUT))
     first_lines = sr.join(first.select("landing_id"), "landing_id", "left_semi")
-    refresh.medallion_refresh(spark, lk, root, first, first_lines, _context(spark, root, RUN_BATCH_ID),
-                              skip_processed=True)
-    refresh.medallion_refresh(spark, lk, root, lf, sr, _context(spark, root, SECOND_BATCH_ID), skip_processed=True)
+    runs = [(first, first_lines, RUN_BATCH_ID), (lf, sr, SECOND_BATCH_ID)]
+    for landed, lines, batch in runs:
+        try:
+            refresh.medallion_refresh(spark, lk, root, landed, lines, _context(spark, root, batch),
+                                      skip_processed=True)
+        except refresh.NoAcceptedLanding:
+            pass
     return wh.table("dim_demographics")
 
 

@@ -117,6 +117,7 @@ def stage_batch(spark: SparkSession, lk: Lake, landed_files: DataFrame, score_re
     lake.quarantine(status, lk.quarantine, ctx.batch_id)
     clean = bronze.clean_rows(lines, status).checkpoint(eager=True)
     if clean.isEmpty():
+        record_run_metrics(lk, ctx.batch_id, run_metrics(status, clean.withColumn("predicted_risk", F.lit(0))))
         raise NoAcceptedLanding(f"batch {ctx.batch_id}: no landing was accepted")
     scored = score_rows(ctx.model, clean).drop("probability")
     silver = lake.write_silver(scored.drop("landed_at"), lk.silver, ctx.run_time, ctx.batch_id)
@@ -124,6 +125,17 @@ def stage_batch(spark: SparkSession, lk: Lake, landed_files: DataFrame, score_re
     return status, silver.join(landed, "landing_id"), lines
 
 
+def run_log(lk: Lake, batch_id: str) -> str:
+    return f"{lk.root}/runs/batch_id={batch_id}"
+
+
+def record_run_metrics(lk: Lake, batch_id: str, metrics: DataFrame) -> str:
+    """Keep a run's counters in the run log, published or not (write-once per batch)."""
+    path = f"{run_log(lk, batch_id)}/run_metrics"
+    lake.write_once(metrics, path)
+    return path
+
+
 def load_star_schema(tables: dict[str, DataFrame], staged: DataFrame, batch_id: str, load_time: dt.datetime,
                      model_version: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Grow both dimensions and build the new fact from scored staged rows (nothing written)."""
@@ -158,12 +170,12 @@ def medallion_refresh(spark: SparkSession, lk: Lake, base_dir: str, landed_files
     if staged_rows == 0:
         raise NoAcceptedLanding(f"batch {ctx.batch_id}: no landing was accepted")
     demo, intv, fact = load_star_schema(wh.tables(), staged, ctx.batch_id, ctx.load_time, ctx.model_version)
-    metrics = run_metrics(status, staged)
+    metrics_path = record_run_metrics(lk, ctx.batch_id, run_metrics(status, staged))
     processed = status.select("landing_id", "accepted", F.lit(ctx.batch_id).alias("batch_id"))
     return wh.publish(
         {"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
         ctx.batch_id, expected_fact_rows=staged_rows, clean_tables=("fact_student_scores",),
-        extras={"run_metrics": metrics, "processed": processed},
+        extras={"run_metrics": spark.read.parquet(metrics_path), "processed": processed},
         info={"run_time": ctx.run_time.isoformat(), "model_version": ctx.model_version, "staged_rows": staged_rows})
 
 
@@ -229,8 +241,6 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
     lake.quarantine(status, lk.quarantine, ctx.batch_id)
     clean = bronze.clean_rows(lines, status).join(status.select("landing_id", "seq", "batch_id"), "landing_id")
     scored = score_rows(ctx.model, clean).drop("probability").checkpoint(eager=True)
-    if scored.isEmpty():
-        raise NoAcceptedLanding(f"run {ctx.batch_id}: no landing was accepted")
     (scored.select(*lake.SILVER_COLUMNS, F.lit(ctx.run_date).alias("dt"), "batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt", "batch_id").parquet(lk.silver))
@@ -255,18 +265,21 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
                       "batch_id")
               .checkpoint(eager=True))
     last = ledger.where(F.col("status") == "published").agg(F.max("seq")).first()[0]
-    if last is None:
-        raise NoAcceptedLanding(f"run {ctx.batch_id}: no landing was accepted")
-    last_rows = scored.where(F.col("seq") == last)
-    last_batch = ledger.where(F.col("seq") == last).first()["batch_id"]
-    numbered = star.surrogate_row_ids(last_rows)
-    fact = star.fact_rows(star.resolve_keys(numbered, demo, intv), last_batch, ctx.load_time, ctx.model_version)
-    expected = last_rows.count()
     processed = ledger.select("landing_id", (F.col("status") == "published").alias("accepted"), "batch_id")
-    wh.publish({"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
-               last_batch, expected_fact_rows=expected, clean_tables=("fact_student_scores",),
-               extras={"landing_log": ledger, "processed": processed},
-               info={"run_batch": ctx.batch_id, "run_time": ctx.run_time.isoformat()})
+    info = {"run_batch": ctx.batch_id, "run_time": ctx.run_time.isoformat()}
+    if last is None:
+        # Every landing was rejected: no table changes, but the ledger is recorded so
+        # a rerun does not judge these landings again.
+        wh.publish({}, None, extras={"landing_log": ledger, "processed": processed}, info=info)
+    else:
+        last_rows = scored.where(F.col("seq") == last)
+        last_batch = ledger.where(F.col("seq") == last).first()["batch_id"]
+        numbered = star.surrogate_row_ids(last_rows)
+        fact = star.fact_rows(star.resolve_keys(numbered, demo, intv), last_batch, ctx.load_time,
+                              ctx.model_version)
+        wh.publish({"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
+                   last_batch, expected_fact_rows=last_rows.count(), clean_tables=("fact_student_scores",),
+                   extras={"landing_log": ledger, "processed": processed}, info=info)
     return _ledger(wh).select("landing_id", "seq", "status", "fact_rows", "new_demographics", "new_interventions")
 
 
