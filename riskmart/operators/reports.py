@@ -119,3 +119,71 @@ def stale_at_risk_entries(log: DataFrame, fact: DataFrame) -> DataFrame:
     reason = F.when(F.col("found").isNull(), F.lit("missing")).when(~same, F.lit("changed"))
     return (joined.select("log_id", "student_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def performance_by_intervention(fact: DataFrame, dim_interventions: DataFrame) -> DataFrame:
+    """Per intervention (lunch type, preparation course): students, mean overall score, actual at-risk count.
+
+    Members group on trimmed, case-insensitive text of both fields and are
+    labelled by the smallest trimmed spelling pair. Like the education
+    report, the fact is reduced per intervention_id first, so the text
+    grouping only sees one row per member.
+    """
+    total = F.col("math_score") + F.col("reading_score") + F.col("writing_score")
+    per_member = (fact.where(F.col("intervention_id").isNotNull())
+                  .groupBy("intervention_id")
+                  .agg(F.count(F.lit(1)).alias("rows"),
+                       F.sum(total.cast("long")).alias("score_sum"),
+                       F.count(total).alias("scored"),
+                       F.count_if(below("math_score") | below("reading_score")).alias("at_risk")))
+    dim = dim_interventions.select(
+        "intervention_id",
+        match_key("lunch_type").alias("k_lunch"), match_key("test_preparation_course").alias("k_prep"),
+        F.struct(trim_spaces("lunch_type").alias("lunch_type"),
+                 trim_spaces("test_preparation_course").alias("test_preparation_course")).alias("spelling"))
+    grouped = (per_member.join(dim, "intervention_id")
+               .groupBy("k_lunch", "k_prep")
+               .agg(F.min("spelling").alias("spelling"),
+                    F.sum("rows").alias("total_students"),
+                    F.sum("score_sum").alias("score_sum"),
+                    F.sum("scored").alias("scored"),
+                    F.sum("at_risk").alias("at_risk_students")))
+    return grouped.select(
+        F.col("spelling.lunch_type").alias("lunch_type"),
+        F.col("spelling.test_preparation_course").alias("test_preparation_course"),
+        F.col("total_students").cast("long").alias("total_students"),
+        round_mean_of_three(F.col("score_sum"), F.col("scored")).alias("average_overall_score"),
+        F.col("at_risk_students").cast("long").alias("at_risk_students"))
+
+
+def risk_by_demographic_group(fact: DataFrame, dim_demographics: DataFrame) -> DataFrame:
+    """Per gender and race/ethnicity group: students, actual and predicted at-risk counts and rates.
+
+    Compares the model's stored predictions with actual outcomes group by
+    group, which shows whether the early-warning signal is skewed toward or
+    away from any group. Groups match on trimmed, case-insensitive text.
+    """
+    per_member = (fact.where(F.col("demographic_id").isNotNull())
+                  .groupBy("demographic_id")
+                  .agg(F.count(F.lit(1)).alias("rows"),
+                       F.count_if(below("math_score") | below("reading_score")).alias("actual"),
+                       F.count_if(F.col("predicted_risk") == 1).alias("predicted"),
+                       F.count_if(F.col("predicted_risk").isin(0, 1)).alias("with_prediction")))
+    dim = dim_demographics.select(
+        "demographic_id", match_key("gender").alias("k_gender"), match_key("race_ethnicity").alias("k_group"),
+        F.struct(trim_spaces("gender").alias("gender"),
+                 trim_spaces("race_ethnicity").alias("race_ethnicity")).alias("spelling"))
+    grouped = (per_member.join(dim, "demographic_id")
+               .groupBy("k_gender", "k_group")
+               .agg(F.min("spelling").alias("spelling"),
+                    F.sum("rows").cast("long").alias("students"),
+                    F.sum("actual").cast("long").alias("actual_at_risk"),
+                    F.sum("predicted").cast("long").alias("predicted_at_risk"),
+                    F.sum("with_prediction").cast("long").alias("with_prediction")))
+    return grouped.select(
+        F.col("spelling.gender").alias("gender"),
+        F.col("spelling.race_ethnicity").alias("race_ethnicity"),
+        "students", "actual_at_risk", "predicted_at_risk",
+        F.try_divide(F.col("actual_at_risk").cast("double"), F.col("students").cast("double")).alias("actual_rate"),
+        F.try_divide(F.col("predicted_at_risk").cast("double"), F.col("with_prediction").cast("double"))
+        .alias("predicted_rate"))

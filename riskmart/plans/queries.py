@@ -227,6 +227,16 @@ def performance_by_education(spark: SparkSession, root: str) -> DataFrame:
     return reports.publish_education_view(report)
 
 
+def performance_by_intervention(spark: SparkSession, root: str) -> DataFrame:
+    w = _warehouse(spark, root)
+    return reports.performance_by_intervention(w["fact_student_scores"], w["dim_interventions"])
+
+
+def risk_by_demographic_group(spark: SparkSession, root: str) -> DataFrame:
+    w = _warehouse(spark, root)
+    return reports.risk_by_demographic_group(w["fact_student_scores"], w["dim_demographics"])
+
+
 def fact_with_demographics(spark: SparkSession, root: str) -> DataFrame:
     w = _warehouse(spark, root)
     return reports.fact_with_demographics(w["fact_student_scores"], w["dim_demographics"])

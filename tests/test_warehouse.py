@@ -162,3 +162,34 @@ def test_landing_by_landing_matches_sequential_refreshes(spark, sf0001, small_mo
     assert [r["seq"] for r in ledger.orderBy("seq").collect()] == [1, 2, 3, 4, 5]
     again = refresh.refresh_each_landing(spark, set_lake, sf0001, lf5, sr5, ctx(small_model, None))
     assert again.count() == 5
+
+
+def test_archive_is_write_once_and_a_new_batch_adds_copies(spark, sf0001):
+    from riskmart.plans import lake
+    lf, sr = tb.landed_files(spark, sf0001), tb.score_records(spark, sf0001)
+    root = fresh_dir(spark, "archive")
+    day = dt.date(2026, 7, 1)
+    first = lake.archive_bronze(spark, root, lf, sr, day, "aaaaaaaa-0000-4000-8000-000000000000")
+    names = {r["landing_id"]: r["archive_name"] for r in first.collect()}
+    assert all(n.startswith("2026-07-01_aaaaaaaa_") for n in names.values())
+    # A rerun of the same batch with other content keeps the first copy.
+    lake.archive_bronze(spark, root, lf, sr.where("line_no = 1"), day, "aaaaaaaa-0000-4000-8000-000000000000")
+    again = {r["landing_id"]: r["data_lines"] for r in
+             lake.archive_bronze(spark, root, lf, sr, day, "aaaaaaaa-0000-4000-8000-000000000000").collect()}
+    assert again == {r["landing_id"]: r["data_lines"] for r in first.collect()}
+    lake.archive_bronze(spark, root, lf, sr, day, "bbbbbbbb-0000-4000-8000-000000000000")
+    stored = spark.read.parquet(f"{root}/dt=2026-07-01/batch=aaaaaaaa/lines").count()
+    assert stored == sr.count()
+    assert spark.read.parquet(f"{root}/dt=2026-07-01/batch=bbbbbbbb/lines").count() == stored
+
+
+def test_silver_rerun_replaces_only_its_batch(spark, sf0001, small_model):
+    from riskmart.plans import lake
+    clean = bronze.clean_bronze(tb.landed_files(spark, sf0001), tb.score_records(spark, sf0001))
+    scored = M.score_rows(small_model, clean).drop("probability", "landed_at")
+    root = fresh_dir(spark, "silver")
+    lake.write_silver(scored, root, RUN, "batch-one")
+    lake.write_silver(scored, root, RUN, "batch-two")
+    back = lake.write_silver(scored, root, RUN, "batch-one")
+    assert back.count() == clean.count()
+    assert lake.read_silver(spark, root).count() == 2 * clean.count()
