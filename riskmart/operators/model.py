@@ -82,17 +82,18 @@ def class_balance(training: DataFrame) -> DataFrame:
 def one_hot_levels(fitting: DataFrame, fields=CATEGORY_FIELDS) -> DataFrame:
     """Indicator positions: per field its distinct values by code point, null last.
 
-    Output (field, value, position, width). The vocabulary is the distinct
-    category text, which is small next to the rows.
+    Output (field, value, position, width). Free text makes the vocabulary
+    open-ended, so positions come from the distributed numbering rather
+    than a single-task window.
     """
     frames = []
     for order, c in enumerate(fields):
         frames.append(fitting.select(F.lit(order).alias("field_order"), F.lit(c).alias("field"),
                                      F.col(c).alias("value")).distinct())
     levels = reduce(lambda a, b: a.unionByName(b), frames)
-    w = Window.orderBy("field_order", F.col("value").asc_nulls_last())
-    positioned = levels.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-    return positioned.withColumn("width", F.count(F.lit(1)).over(Window.partitionBy()).cast("int"))
+    positioned = number_rows(levels, [F.col("field_order"), F.col("value").asc_nulls_last()], "position", start=0)
+    width = positioned.count()
+    return positioned.withColumn("position", F.col("position").cast("int")).withColumn("width", F.lit(width).cast("int"))
 
 
 def one_hot_encode(rows: DataFrame, levels: DataFrame, fields=CATEGORY_FIELDS) -> DataFrame:

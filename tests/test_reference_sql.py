@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -27,3 +29,13 @@ def test_query_matches_reference(spark, sf001, name):
     got = as_rows(getattr(queries, name)(spark, sf001).collect())
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_query_matches_reference_on_odd_rows(spark, name):
+    """The same on a copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    expected = as_rows(duckdb_rows(odd, reference_sql(name)))
+    got = as_rows(getattr(queries, name)(spark, odd).collect())
+    assert len(got) == len(expected)
+    assert got == expected
