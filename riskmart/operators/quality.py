@@ -60,13 +60,25 @@ def _stack(wide: DataFrame, entries: list[tuple[dict, str]], value_name: str) ->
     return wide.select(F.explode(F.array(*structs)).alias("e")).select("e.*")
 
 
-def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+def _wanted(table: str, only: set[str] | None) -> bool:
+    return only is None or table in only
+
+
+def check_not_null(tables: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     """Nulls in the columns that must always be filled; one row per column, zeros included."""
     frames = []
     for table, cols in NOT_NULL_RULES:
+        if not _wanted(table, only):
+            continue
         wide = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         frames.append(_stack(wide, [({"table_name": table, "column_name": c}, c) for c in cols], "null_rows"))
-    return _union(frames)
+    return _union(frames) if frames else _empty_like(tables, ["table_name", "column_name"], "null_rows")
+
+
+def _empty_like(tables: dict[str, DataFrame], label_cols: list[str], value_col: str) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    schema = ", ".join(f"{c} string" for c in label_cols) + f", {value_col} bigint"
+    return spark.createDataFrame([], schema)
 
 
 def _key_counts(df: DataFrame, key_cols: list, table: str, key_name: str) -> DataFrame:
@@ -80,19 +92,21 @@ def _key_counts(df: DataFrame, key_cols: list, table: str, key_name: str) -> Dat
              F.col("duplicated_values").cast("long"), F.col("excess_rows").cast("long"))
 
 
-def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
+def check_unique(tables: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     """Surrogate keys and natural (match) keys that are not unique; one row per key."""
-    demo, intv = tables["dim_demographics"], tables["dim_interventions"]
-    return _union([
-        _key_counts(demo, [F.col("demographic_id")], "dim_demographics", "demographic_id"),
-        _key_counts(demo, [match_key(c) for c in DEMOGRAPHIC_FIELDS], "dim_demographics",
-                    ",".join(DEMOGRAPHIC_FIELDS)),
-        _key_counts(intv, [F.col("intervention_id")], "dim_interventions", "intervention_id"),
-        _key_counts(intv, [match_key(c) for c in INTERVENTION_FIELDS], "dim_interventions",
-                    ",".join(INTERVENTION_FIELDS)),
-        _key_counts(tables["fact_student_scores"], [F.col("student_id")], "fact_student_scores", "student_id"),
-        _key_counts(tables["at_risk_report"], [F.col("log_id")], "at_risk_report", "log_id"),
-    ])
+    rules = [
+        ("dim_demographics", [F.col("demographic_id")], "demographic_id"),
+        ("dim_demographics", [match_key(c) for c in DEMOGRAPHIC_FIELDS], ",".join(DEMOGRAPHIC_FIELDS)),
+        ("dim_interventions", [F.col("intervention_id")], "intervention_id"),
+        ("dim_interventions", [match_key(c) for c in INTERVENTION_FIELDS], ",".join(INTERVENTION_FIELDS)),
+        ("fact_student_scores", [F.col("student_id")], "student_id"),
+        ("at_risk_report", [F.col("log_id")], "log_id"),
+    ]
+    frames = [_key_counts(tables[t], keys, t, name) for t, keys, name in rules if _wanted(t, only)]
+    if not frames:
+        return _empty_like(tables, ["table_name", "key_name"], "duplicated_values").withColumn(
+            "excess_rows", F.lit(0).cast("long"))
+    return _union(frames)
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -110,12 +124,17 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
+def check_domains(tables: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     """Text longer than its declared length, and batch ids not in UUID form."""
     frames = []
     by_table: dict[str, list[tuple[str, int]]] = {}
     for table, column, limit in LENGTH_RULES:
-        by_table.setdefault(table, []).append((column, limit))
+        if _wanted(table, only):
+            by_table.setdefault(table, []).append((column, limit))
+    if not by_table:
+        return (_empty_like(tables, ["table_name", "column_name", "rule"], "violations")
+                .select("table_name", "column_name", "rule", F.lit(None).cast("int").alias("max_length"),
+                        "violations"))
     for table, rules in by_table.items():
         aggs = [F.count_if(F.length(column) > limit).alias(f"len_{column}") for column, limit in rules]
         entries = [({"table_name": table, "column_name": column, "rule": "max_length"}, f"len_{column}")
@@ -147,25 +166,30 @@ def check_predictions(fact: DataFrame) -> DataFrame:
             & (F.col("positive_rate") > low) & (F.col("positive_rate") < high), F.lit(False))))
 
 
-def warehouse_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """All checks together, one row per check target, with a pass or fail each."""
-    not_null = check_not_null(tables).select(
+def warehouse_audit(tables: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
+    """All checks together, one row per check target, with a pass or fail each.
+
+    ``only`` limits the audit to checks on the named tables.
+    """
+    not_null = check_not_null(tables, only).select(
         F.lit("not_null").alias("check_name"), "table_name",
         F.col("column_name").alias("target"), F.col("null_rows").alias("violations"))
-    unique = check_unique(tables).select(
+    unique = check_unique(tables, only).select(
         F.lit("unique").alias("check_name"), "table_name",
         F.col("key_name").alias("target"), F.col("excess_rows").alias("violations"))
     fact = tables["fact_student_scores"]
     fk_frames = []
     for column, (dim_table, id_col, _) in (("demographic_id", DIMENSIONS["demographics"]),
                                            ("intervention_id", DIMENSIONS["interventions"])):
+        if not _wanted("fact_student_scores", only):
+            continue
         ids = tables[dim_table].select(F.col(id_col).alias(column)).distinct()
         missing = (fact.select(column).where(F.col(column).isNotNull())
                    .join(ids, column, "left_anti").agg(F.count(F.lit(1)).alias("violations")))
         fk_frames.append(missing.select(F.lit("foreign_key").alias("check_name"),
                                         F.lit("fact_student_scores").alias("table_name"),
                                         F.lit(column).alias("target"), "violations"))
-    domain = check_domains(tables).select(
+    domain = check_domains(tables, only).select(
         F.lit("domain").alias("check_name"), "table_name",
         F.col("column_name").alias("target"), "violations")
     return (_union([not_null, unique, *fk_frames, domain])

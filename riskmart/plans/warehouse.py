@@ -125,10 +125,10 @@ class Warehouse:
 
     def _audit(self, before: dict[str, DataFrame], after: dict[str, DataFrame], changed: set[str],
                clean: set[str], expected_fact_rows: int | None) -> None:
-        new = quality.warehouse_audit(after).select("check_name", "table_name", "target",
-                                                    F.col("violations").alias("after"))
-        old = quality.warehouse_audit(before).select("check_name", "table_name", "target",
-                                                     F.col("violations").alias("before"))
+        new = quality.warehouse_audit(after, only=changed).select(
+            "check_name", "table_name", "target", F.col("violations").alias("after"))
+        old = quality.warehouse_audit(before, only=changed - clean).select(
+            "check_name", "table_name", "target", F.col("violations").alias("before"))
         rows = new.join(old, ["check_name", "table_name", "target"], "left").collect()
         failures = []
         for r in rows:
