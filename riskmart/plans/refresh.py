@@ -26,7 +26,7 @@ from riskmart.operators.model import score_rows
 from riskmart.operators.numbering import next_id, number_rows
 from riskmart.plans import lake
 from riskmart.plans.warehouse import LoadRecord, Warehouse
-from riskmart.schemas import DEMOGRAPHIC_FIELDS, FACT_COLUMNS, INTERVENTION_FIELDS
+from riskmart.schemas import CATEGORY_FIELDS, DEMOGRAPHIC_FIELDS, FACT_COLUMNS, INTERVENTION_FIELDS
 
 
 class NoAcceptedLanding(RuntimeError):
@@ -138,9 +138,15 @@ def record_run_metrics(lk: Lake, batch_id: str, metrics: DataFrame) -> str:
 
 def load_star_schema(tables: dict[str, DataFrame], staged: DataFrame, batch_id: str, load_time: dt.datetime,
                      model_version: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Grow both dimensions and build the new fact from scored staged rows (nothing written)."""
-    demo = star.upsert_dimension(tables["dim_demographics"], staged, "demographic_id", DEMOGRAPHIC_FIELDS)
-    intv = star.upsert_dimension(tables["dim_interventions"], staged, "intervention_id", INTERVENTION_FIELDS)
+    """Grow both dimensions and build the new fact from scored staged rows (nothing written).
+
+    Both upserts read the distinct category texts of the batch, counted in
+    one pass over the staged rows; a member's spelling is the same whether
+    chosen among rows or among their distinct texts.
+    """
+    texts = staged.groupBy(*CATEGORY_FIELDS).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    demo = star.upsert_dimension(tables["dim_demographics"], texts, "demographic_id", DEMOGRAPHIC_FIELDS)
+    intv = star.upsert_dimension(tables["dim_interventions"], texts, "intervention_id", INTERVENTION_FIELDS)
     numbered = star.surrogate_row_ids(staged)
     resolved = star.resolve_keys(numbered, demo, intv)
     fact = star.fact_rows(resolved, batch_id, load_time, model_version)
