@@ -100,38 +100,57 @@ def _context(spark: SparkSession, root: str, batch_id: str = RUN_BATCH_ID) -> Ru
 # ---- bronze ---------------------------------------------------------------
 
 def parse_bronze_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct landed line under the fixed eight-field schema: null tokens as nulls, scores as doubles, a
+    flag for non-numeric score text.
+    """
     return bronze.parse_bronze_lines(tb.score_records(spark, root))
 
 
 def validate_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: header width, extra-field, non-numeric, null-category and over-long lines, kept lines,
+    and the accept decision.
+    """
     return bronze.validate_landings(*_bronze(spark, root))
 
 
 def clean_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Lines a refresh keeps: accepted landings, all three scores present, text untouched, with source file and
+    landing time.
+    """
     return bronze.clean_bronze(*_bronze(spark, root))
 
 
 def column_count_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose header or lines are not exactly eight fields wide."""
     return bronze.column_count_guard(*_bronze(spark, root))
 
 
 def risk_label(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk label (math or reading below 50; nulls compare as false) for every distinct line."""
     return bronze.risk_label(tb.score_records(spark, root))
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of parseable landings with the five category fields and the label; null scores kept."""
     return bronze.training_set(*_bronze(spark, root))
 
 
 def bronze_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing: stored rows, lines, repeats, null-score lines, fractional and out-of-range scores, untrimmed
+    text, accept decision.
+    """
     return bronze.bronze_quality_report(*_bronze(spark, root))
 
 
 def check_score_range(spark: SparkSession, root: str) -> DataFrame:
+    """Per score column, landed lines whose score is missing, non-numeric or outside 0-100."""
     return bronze.check_score_range(tb.score_records(spark, root))
 
 
 def out_of_order_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Landings overtaken by a later-exported landing that arrived first, with the count and the delay in
+    seconds.
+    """
     return overtaken_landings(tb.landed_files(spark, root))
 
 
@@ -143,6 +162,9 @@ def dedupe_landed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Write-once raw copy of every landing under the run date and batch; archive name, header and distinct lines
+    per landing.
+    """
     lf, sr = _bronze(spark, root)
     lk = Lake(fresh_dir(spark, "archive_bronze"))
     return lake.archive_bronze(spark, lk.archive, lf, sr, RUN_TIME.date(), RUN_BATCH_ID)
@@ -151,19 +173,24 @@ def archive_bronze(spark: SparkSession, root: str) -> DataFrame:
 # ---- model ----------------------------------------------------------------
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows per label and the at-risk rate."""
     return M.class_balance(_training(spark, root))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every training row labelled train or test: exact 20% per label, seeded and partition-independent."""
     return M.stratified_split(_training(spark, root)).select("landing_id", "line_no", "is_at_risk", "split")
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced weight of each label over the train rows."""
     split = M.stratified_split(_training(spark, root))
     return M.class_weights(split.where(F.col("split") == "train"))
 
 
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator positions of the five fields (levels in code-point order, null last) for every training row.
+    """
     rows = _training(spark, root)
     return M.one_hot_encode(rows, M.one_hot_levels(rows))
 
@@ -183,11 +210,13 @@ def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_risk(spark: SparkSession, root: str) -> DataFrame:
+    """The model's 0/1 at-risk prediction for every clean row."""
     scored = M.score_rows(current_model(spark, root).model, _clean(spark, root))
     return scored.select("landing_id", "line_no", "predicted_risk")
 
 
 def predict_probability(spark: SparkSession, root: str) -> DataFrame:
+    """The model's at-risk probability (and the matching 0/1 prediction) for every clean row."""
     scored = M.score_rows(current_model(spark, root).model, _clean(spark, root))
     return scored.select("landing_id", "line_no", "probability", "predicted_risk")
 
@@ -214,6 +243,7 @@ def model_version_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """ROC AUC of model probabilities over clean rows on a fixed score grid, within 0.005 of exact."""
     scored = M.score_rows(current_model(spark, root).model, _clean(spark, root))
     labelled = scored.select(at_risk_flag().alias("actual"), "probability")
     return evaluate.approx_roc_auc(labelled, "actual", "probability")
@@ -222,101 +252,124 @@ def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
 # ---- warehouse checks and reports ------------------------------------------
 
 def performance_by_education(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting view: students and exact mean overall score per parental education level."""
     w = _warehouse(spark, root)
     report = reports.performance_by_education(w["fact_student_scores"], w["dim_demographics"])
     return reports.publish_education_view(report)
 
 
 def performance_by_intervention(spark: SparkSession, root: str) -> DataFrame:
+    """Students, exact mean overall score and actual at-risk count per lunch type and preparation course."""
     w = _warehouse(spark, root)
     return reports.performance_by_intervention(w["fact_student_scores"], w["dim_interventions"])
 
 
 def risk_by_demographic_group(spark: SparkSession, root: str) -> DataFrame:
+    """Actual versus predicted at-risk counts and rates per gender and race/ethnicity group."""
     w = _warehouse(spark, root)
     return reports.risk_by_demographic_group(w["fact_student_scores"], w["dim_demographics"])
 
 
 def fact_with_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with the attributes of their demographic member."""
     w = _warehouse(spark, root)
     return reports.fact_with_demographics(w["fact_student_scores"], w["dim_demographics"])
 
 
 def batch_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of one load, batch id compared ignoring case."""
     return reports.batch_lookup(_warehouse(spark, root)["fact_student_scores"], LOOKUP_BATCH_ID)
 
 
 def batch_lineage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per load: rows, first and last load time, source files, model versions, predicted at-risk rows."""
     return reports.batch_lineage_summary(_warehouse(spark, root)["fact_student_scores"])
 
 
 def stale_at_risk_entries(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk log rows whose student key is gone from the fact or now holds other scores."""
     w = _warehouse(spark, root)
     return reports.stale_at_risk_entries(w["at_risk_report"], w["fact_student_scores"])
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls in dimension attributes, batch id and load date."""
     return quality.check_not_null(_warehouse(spark, root))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated surrogate keys and natural (case- and space-insensitive) keys."""
     return quality.check_unique(_warehouse(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys that point to no dimension row, with the rows holding them."""
     return quality.check_foreign_keys(_warehouse(spark, root))
 
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Text longer than its declared length; batch ids not in UUID form."""
     return quality.check_domains(_warehouse(spark, root))
 
 
 def check_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored predictions are 0 or 1 at a plausible rate."""
     return quality.check_predictions(_warehouse(spark, root)["fact_student_scores"])
 
 
 def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """All warehouse checks in one table with pass or fail; the same audit gates every publish."""
     return quality.warehouse_audit(_warehouse(spark, root))
 
 
 def duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Natural keys held by more than one dimension member."""
     w = _warehouse(spark, root)
     return quality.duplicate_members(w["dim_demographics"], w["dim_interventions"])
 
 
 def member_merge_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each near-duplicate member mapped to the surviving (smallest) id."""
     w = _warehouse(spark, root)
     return quality.member_merge_map(w["dim_demographics"], w["dim_interventions"])
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Stored predictions against actual labels, all four cells."""
     return evaluate.confusion_matrix(evaluate.fact_outcomes(_warehouse(spark, root)["fact_student_scores"]))
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, accuracy, macro and weighted averages of stored predictions.
+    """
     return evaluate.classification_report(evaluate.fact_outcomes(_warehouse(spark, root)["fact_student_scores"]))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC AUC of stored predictions against actual labels."""
     outcomes = evaluate.fact_outcomes(_warehouse(spark, root)["fact_student_scores"])
     return evaluate.roc_auc(outcomes, "actual", "predicted")
 
 
 def model_performance_by_version(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion cells, precision, recall and AUC per stored model version."""
     return evaluate.model_performance_by_version(_warehouse(spark, root)["fact_student_scores"])
 
 
 # ---- star loading -----------------------------------------------------------
 
 def distinct_members(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct staged demographic members in their stored spelling, with row counts."""
     return star.distinct_members(_clean(spark, root))
 
 
 def new_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Staged demographic members the dimension does not hold yet."""
     return star.new_demographics(_clean(spark, root), tb.read_table(spark, root, "dim_demographics"))
 
 
 def new_interventions(spark: SparkSession, root: str) -> DataFrame:
+    """Staged intervention members the dimension does not hold yet."""
     return star.new_interventions(_clean(spark, root), tb.read_table(spark, root, "dim_interventions"))
 
 
@@ -326,6 +379,7 @@ def _fresh_warehouse(spark: SparkSession, root: str, purpose: str) -> tuple[Lake
 
 
 def dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The demographic dimension grown by new members, published as a new version."""
     _, wh = _fresh_warehouse(spark, root, "dimension_upsert")
     grown = star.upsert_dimension(wh.table("dim_demographics"), _clean(spark, root), "demographic_id",
                                   DEMOGRAPHIC_FIELDS)
@@ -333,6 +387,7 @@ def dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def intervention_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The intervention dimension grown by new members, published as a new version."""
     _, wh = _fresh_warehouse(spark, root, "intervention_upsert")
     grown = star.upsert_dimension(wh.table("dim_interventions"), _clean(spark, root), "intervention_id",
                                   INTERVENTION_FIELDS)
@@ -340,6 +395,7 @@ def intervention_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_star_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Demographic and intervention ids of every staged row after both upserts."""
     clean = _clean(spark, root)
     w = _warehouse(spark, root)
     demo = star.upsert_dimension(w["dim_demographics"], clean, "demographic_id", DEMOGRAPHIC_FIELDS)
@@ -348,10 +404,13 @@ def resolve_star_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def surrogate_row_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Dense student ids over staged rows in arrival order."""
     return star.surrogate_row_ids(_clean(spark, root)).select("landing_id", "line_no", "student_id")
 
 
 def write_silver_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows scored by the current model, written under dt and batch_id, read back for this batch only.
+    """
     ctx = _context(spark, root)
     lk = Lake(fresh_dir(spark, "write_silver_batch"))
     scored = M.score_rows(ctx.model, _clean(spark, root)).drop("probability", "landed_at")
@@ -359,6 +418,8 @@ def write_silver_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """One scored batch loaded: both dimensions grown, the fact replaced with lineage, audited and published.
+    """
     ctx = _context(spark, root)
     lk, wh = _fresh_warehouse(spark, root, "load_star_schema")
     scored = M.score_rows(ctx.model, _clean(spark, root)).drop("probability").checkpoint(eager=True)
@@ -395,12 +456,16 @@ def run_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_each_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of refreshing landing by landing in arrival order: status, fact rows and members added per
+    landing.
+    """
     lk, _ = _fresh_warehouse(spark, root, "refresh_each_landing")
     lf, sr = _bronze(spark, root)
     return refresh.refresh_each_landing(spark, lk, root, lf, sr, _context(spark, root))
 
 
 def publish_load(spark: SparkSession, root: str) -> DataFrame:
+    """The fact readers see after the landing-by-landing refresh: the last published landing's load."""
     lk, wh = _fresh_warehouse(spark, root, "publish_load")
     lf, sr = _bronze(spark, root)
     refresh.refresh_each_landing(spark, lk, root, lf, sr, _context(spark, root))
@@ -408,6 +473,9 @@ def publish_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Two refreshes split at a landing-time cut, each processing only unprocessed landings; the demographic
+    dimension afterwards.
+    """
     lk, wh = _fresh_warehouse(spark, root, "incremental_refresh")
     lf, sr = _bronze(spark, root)
     first = lf.where(F.col("landed_at") <= F.lit(INCREMENTAL_CUT))
@@ -423,17 +491,22 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def identify_at_risk_students(spark: SparkSession, root: str) -> DataFrame:
+    """Appends a log row for every current fact row with math or reading below 50; returns the new rows."""
     _, wh = _fresh_warehouse(spark, root, "identify_at_risk_students")
     return maintenance.identify_at_risk_students(wh, RUN_TIME.replace(tzinfo=None))
 
 
 def merge_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Removes near-duplicate members, repoints fact keys and publishes both together; returns the fact."""
     _, wh = _fresh_warehouse(spark, root, "merge_duplicate_members")
     maintenance.merge_duplicate_members(wh)
     return wh.table("fact_student_scores").select(*FACT_COLUMNS)
 
 
 def migrate_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Merges duplicates, backfills missing batch ids and load dates, requires unique member keys, publishes;
+    rerun-safe.
+    """
     _, wh = _fresh_warehouse(spark, root, "migrate_lineage")
     maintenance.migrate_lineage(wh, RUN_TIME.replace(tzinfo=None))
     return wh.table("fact_student_scores").select(*maintenance.MIGRATION_COLUMNS)
@@ -447,6 +520,7 @@ def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def stream_landing_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Running per-landing counters kept up to date as lines stream in."""
     out, ckpt = _stream_dirs(spark, "stream_landing_metrics")
     landing_stream.run_to_end(landing_stream.start_landing_metrics(spark, tb.table_path(root, "score_records"),
                                                                    out, ckpt))
@@ -463,8 +537,10 @@ def _bronze_stream(spark: SparkSession, root: str, purpose: str) -> landing_stre
 
 
 def stream_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines as a stream: validated per landing, scored and appended to silver exactly once."""
     return _bronze_stream(spark, root, "stream_bronze_to_silver").silver()
 
 
 def stream_at_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """An alert per loadable streamed line with math or reading below 50, each once."""
     return _bronze_stream(spark, root, "stream_at_risk_alerts").alerts()
