@@ -103,3 +103,16 @@ def read_silver_batch(spark: SparkSession, silver_root: str, run_date: dt.date,
     return (read_silver(spark, silver_root)
             .where((F.col("dt") == F.lit(run_date)) & (F.col("batch_id") == F.lit(batch_id)))
             .select(*SILVER_COLUMNS, "dt", "batch_id"))
+
+
+STAGING_VIEW = "stg_student_scores"
+
+
+def register_staging(staged: DataFrame, name: str = STAGING_VIEW) -> DataFrame:
+    """Expose the batch being loaded under a view name, replacing the previous batch's view.
+
+    The staged rows are the silver batch read back, so the view costs no
+    extra copy; readers of the view see exactly what the load consumes.
+    """
+    staged.createOrReplaceTempView(name)
+    return staged.sparkSession.table(name)

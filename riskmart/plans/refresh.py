@@ -171,6 +171,7 @@ def medallion_refresh(spark: SparkSession, lk: Lake, base_dir: str, landed_files
             landed_files = landed_files.join(done, "landing_id", "left_anti")
             score_records = score_records.join(done, "landing_id", "left_anti")
     status, staged, _ = stage_batch(spark, lk, landed_files, score_records, ctx)
+    staged = lake.register_staging(staged)
     staged_rows = staged.count()
     if staged_rows == 0:
         raise NoAcceptedLanding(f"batch {ctx.batch_id}: no landing was accepted")
