@@ -6,6 +6,7 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column
@@ -122,3 +123,14 @@ def uuid_from(*parts: Column) -> Column:
         F.concat(variant, F.substring(h, 18, 3)),
         F.substring(h, 21, 12),
     )
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal with exactly the given wall-clock value.
+
+    Built from its text, so neither the session nor the Python process time
+    zone shifts it; an aware datetime is first converted to UTC.
+    """
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

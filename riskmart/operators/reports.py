@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.functions.expressions import below, match_key, round_mean_of_three, trim_spaces
+from riskmart.functions.expressions import below, match_key, ntz_literal, round_mean_of_three, trim_spaces
 from riskmart.schemas import INTERVENTION_MESSAGE
 
 EDUCATION_VIEW = "vw_performance_by_parent_education"
@@ -105,7 +105,7 @@ def at_risk_log_rows(numbered: DataFrame, log_time) -> DataFrame:
     """Shape numbered candidates as at-risk log rows."""
     return numbered.select(
         "log_id",
-        F.lit(log_time).cast("timestamp_ntz").alias("log_date"),
+        ntz_literal(log_time).alias("log_date"),
         "student_id", "math_score", "reading_score",
         F.lit(INTERVENTION_MESSAGE).alias("intervention_needed"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.functions.expressions import match_key, trim_spaces, truncate_to_int
+from riskmart.functions.expressions import match_key, ntz_literal, trim_spaces, truncate_to_int
 from riskmart.operators.numbering import next_id, number_rows
 from riskmart.schemas import DEMOGRAPHIC_FIELDS, FACT_COLUMNS, INTERVENTION_FIELDS
 
@@ -109,7 +109,7 @@ def fact_rows(resolved: DataFrame, batch_id: str, load_time, model_version: str)
         truncate_to_int("writing_score").alias("writing_score"),
         F.col("predicted_risk").cast("int").alias("predicted_risk"),
         F.lit(batch_id).alias("batch_id"),
-        F.lit(load_time).cast("timestamp_ntz").alias("load_date"),
+        ntz_literal(load_time).alias("load_date"),
         F.col("source_file"),
         F.lit(model_version).alias("model_version"),
     ).select(*FACT_COLUMNS)

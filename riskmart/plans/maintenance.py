@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.functions.expressions import uuid_from
+from riskmart.functions.expressions import ntz_literal, uuid_from
 from riskmart.operators import quality, reports
 from riskmart.operators.numbering import next_id, number_rows
 from riskmart.plans.warehouse import AuditFailed, LoadRecord, Warehouse
@@ -60,7 +60,7 @@ def backfill_lineage(fact: DataFrame, migration_time: dt.datetime) -> DataFrame:
             .withColumn("batch_id", F.coalesce(F.col("batch_id"), uuid_from(F.lit("migration"), stamp,
                                                                             F.col("student_id"))))
             .withColumn("load_date", F.coalesce(F.col("load_date"),
-                                                F.lit(migration_time).cast("timestamp_ntz"))))
+                                                ntz_literal(migration_time))))
 
 
 def migrate_lineage(wh: Warehouse, migration_time: dt.datetime) -> LoadRecord:
