@@ -26,10 +26,11 @@ def number_rows(df: DataFrame, order_by: list[str | Column], id_col: str,
     ``start`` may be a literal or a one-value column expression over a
     separate aggregate (joined in as a scalar).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (df.repartitionByRange(n, *order)
+    # Without an explicit count, adaptive execution may merge adjacent range
+    # partitions, which keeps the order; positions are fixed after that.
+    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
+    ranged = (ranged
               .sortWithinPartitions(*order)
               .withColumn("_mono", F.monotonically_increasing_id()))
     fixed = ranged.checkpoint(eager=True)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskmart.session import work_root
+
 BRONZE_TABLES = ("landed_files", "score_records")
 WAREHOUSE_TABLES = ("dim_demographics", "dim_interventions", "fact_student_scores", "at_risk_report")
 
@@ -17,6 +19,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table; also makes sure the session has its work and checkpoint folder."""
+    work_root(spark)
     return spark.read.parquet(table_path(root, name))
 
 
