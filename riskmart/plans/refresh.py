@@ -247,7 +247,11 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
     lake.quarantine(status, lk.quarantine, ctx.batch_id)
     clean = bronze.clean_rows(lines, status).join(status.select("landing_id", "seq", "batch_id"), "landing_id")
     scored = score_rows(ctx.model, clean).drop("probability").checkpoint(eager=True)
-    (scored.select(*lake.SILVER_COLUMNS, F.lit(ctx.run_date).alias("dt"), "batch_id")
+    # One silver partition per landing's batch: range-partition on (seq, line_no)
+    # so each landing's rows sit in one or two tasks (few files per partition),
+    # while a landing with a third of all rows is still split by line.
+    (scored.repartitionByRange("seq", "line_no")
+     .select(*lake.SILVER_COLUMNS, F.lit(ctx.run_date).alias("dt"), "batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt", "batch_id").parquet(lk.silver))
     tables = wh.tables()
