@@ -67,11 +67,13 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
         lo = hi
 
 
-def word_hashes(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, table: np.ndarray, kinds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word, where a word is a run of bytes that ``table`` maps above 0.
 
+    If ``kinds`` gives a kind above 0 for each such byte, a word also ends where the kind changes.
     The last byte must be a separator.
     """
+    kinds = (table > 0).astype(np.uint8) if kinds is None else kinds
     starts, hashes, lo = [], [], 0
     while lo < len(data):
         hi = min(len(data), lo + SEGMENT_BYTES)
@@ -79,9 +81,9 @@ def word_hashes(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.nda
             rest = np.flatnonzero(table[data[hi:hi + SEGMENT_BYTES]] == 0)
             hi = hi + int(rest[0]) + 1 if len(rest) else min(len(data), hi + SEGMENT_BYTES)
         code = table[data[lo:hi]]
-        inside = np.concatenate(([False], code > 0, [False]))
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        first, last = edges[::2], edges[1::2]
+        kind = np.concatenate(([0], kinds[data[lo:hi]], [0]))
+        edge = kind[1:] != kind[:-1]
+        first, last = np.flatnonzero(edge[:-1] & (code > 0)), np.flatnonzero(edge[1:] & (code > 0)) + 1
         up, down = (_UP, _DOWN) if len(code) <= len(_UP) else (_powers(_STEP, len(code)), _powers(_INVERSE, len(code)))
         total = np.zeros(len(code) + 1, dtype=np.uint64)
         np.cumsum(_VALUES[code] * up[:len(code)], out=total[1:])
