@@ -4,10 +4,10 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 a threshold. Every link between different sets is found; copies of a set are
 joined once.
 
-1. Every shingle is counted over all documents, so that each set can be
-   ordered from its rarest to its most frequent shingle.
-2. Two sets that link must share one of the first ``n - ceil(t * n) + 1``
-   shingles in that order. An index of these shingles gives clusters of sets
+1. Every shingle is counted over all documents. A set can link only if enough of
+   its shingles occur in other documents, too. The other sets are done.
+2. In each of these sets, the shingles are ordered from rare to frequent. Two sets that link must share one of
+   the first ``n - ceil(t * n) + 1`` shingles in that order. An index of these shingles gives clusters of sets
    that may link. Sets whose sizes are too far apart are not clustered.
 3. The sets of a cluster meet in tiles. A tile holds one size band of a large
    cluster or a part of it, so a task's memory is bounded, and meets only
@@ -101,26 +101,52 @@ def _describe(length: int) -> Callable:
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], length: int, pick: Callable, limit: int = 1 << 22) -> Iterator[list]:
-    """Arrays that ``pick`` takes from each set, joined up to about ``limit`` values."""
+    """Arrays that ``pick`` takes from each id and set, joined up to about ``limit`` values or 65,536 sets."""
     held, size = [], 0
     for batch in batches:
-        for shingles in shingle_sets(batch, length):
-            if len(shingles):
-                held.append(pick(shingles))
+        for id_, shingles in zip(batch.column("id").to_pylist(), shingle_sets(batch, length)):
+            if len(shingles) and id_ is not None:
+                held.append(pick(id_, shingles))
                 size += len(held[-1][0])
-                if size >= limit:
+                if size >= limit or len(held) == 1 << 16:
                     yield [np.concatenate(c) for c in zip(*held)]
                     held, size = [], 0
     if held:
         yield [np.concatenate(c) for c in zip(*held)]
 
 
+def _by_document(length: int, parts: int) -> Callable:
+    """The lower 32 bits of every shingle by part of the hash space, with its place among the ids of the part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, ids in _gathered(batches, length, lambda id_, s: [s, np.full(len(s), id_)]):
+            rows = []
+            for slot, part, owners in _packed(parts, keys, 64, ids):
+                owners, places = np.unique(owners, return_inverse=True)
+                rows.append([slot, part.astype(np.uint32), places.astype(np.uint16), owners])
+            yield _rows(rows, ["part", "keys", "places", "ids"])
+    return run
+
+
+def _count_shared(table: pa.Table) -> pa.Table:
+    """How many shingles of each document another one has, too."""
+    keys, ids, before = [], [], 0
+    for key, place, owner in zip(*(table.column(c) for c in ("keys", "places", "ids"))):
+        keys.append(np.frombuffer(key.as_buffer(), np.uint32).astype(np.uint64) << np.uint64(32)
+                    | (np.frombuffer(place.as_buffer(), np.uint16).astype(np.uint64) + np.uint64(before)))
+        ids.append(np.frombuffer(owner.as_buffer(), np.int64))
+        before += len(ids[-1])
+    both = np.sort(np.concatenate(keys))
+    same = (both[1:] >> np.uint64(32)) == (both[:-1] >> np.uint64(32))
+    shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+    counts = np.bincount((both[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=before)
+    return pa.table({"id": np.concatenate(ids)[counts > 0], "n": counts[counts > 0]})
+
+
 def _spread(length: int, parts: int) -> Callable:
     """The upper 32 bits of every shingle, packed by part of the hash space."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (keys,) in _gathered(batches, length, lambda s: [(s >> np.uint64(32)).astype(np.uint32)]):
-            rows = [[slot, k.astype(np.uint32)] for slot, k in _packed(parts, keys.astype(np.uint64), 32)]
-            yield _rows(rows, ["part", "keys"])
+        for (keys,) in _gathered(batches, length, lambda _, s: [(s >> np.uint64(32)).astype(np.uint32)]):
+            yield _rows([[slot, k.astype(np.uint32)] for slot, k in _packed(parts, keys.astype(np.uint64), 32)], ["part", "keys"])
     return run
 
 
@@ -136,7 +162,7 @@ def _frequent(least: int) -> Callable:
 def frequent_shingles(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted upper halves of the hashes of frequent shingles, with their document counts.
 
-    Counts cover all documents. Only the order of shingles depends on them,
+    Counts cover all the given texts. Only the order of shingles depends on them,
     so the bound on their number changes speed and no result.
     """
     spark = texts.sparkSession
@@ -150,7 +176,7 @@ def frequent_shingles(texts: DataFrame, length: int) -> tuple[np.ndarray, np.nda
 
 def _index(length: int, percent: int, parts: int, frequent) -> Callable:
     """The leading shingles of each set, rare ones first, with the set's fingerprint and size."""
-    def leading(shingles: np.ndarray) -> list[np.ndarray]:
+    def leading(_, shingles: np.ndarray) -> list[np.ndarray]:
         keys, counts = frequent.value
         n = len(shingles)
         take = n - -(-percent * n // 100) + 1
@@ -279,6 +305,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark: SparkSession = ready(docs.sparkSession)
     texts = _texts(docs, id_col, text_col)
     described = written(texts.mapInArrow(_describe(length), "id long, n long, set_id long"), "shingle-sets")
+    shared = (texts.mapInArrow(_by_document(length, parallelism(spark)), "part int, keys binary, places binary, ids binary")
+              .groupBy("part").applyInArrow(_count_shared, "id long, n long").groupBy("id").agg(F.sum("n").alias("shared")))
+    able = described.join(shared, "id").where(100 * F.col("shared") >= percent * F.col("n"))
+    texts = texts.join(broadcast_if_small(written(able.select("id").distinct(), "linkable")), "id", "left_semi")
     keys = spark.sparkContext.broadcast(frequent_shingles(texts, length))
     index = texts.mapInArrow(_index(length, percent, 8 * parallelism(spark), keys),
                              "part int, keys binary, sets binary, sizes binary")
