@@ -100,7 +100,7 @@ def _describe(length: int) -> Callable:
     return run
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], length: int, pick: Callable, limit: int = 1 << 22) -> Iterator[list]:
+def _gathered(batches: Iterator[pa.RecordBatch], length: int, pick: Callable, limit: int = 1 << 20) -> Iterator[list]:
     """Arrays that ``pick`` takes from each id and set, joined up to about ``limit`` values or 65,536 sets."""
     held, size = [], 0
     for batch in batches:
@@ -188,7 +188,7 @@ def _index(length: int, percent: int, parts: int, frequent) -> Callable:
         return [shingles[:take], np.full(take, fingerprint), np.full(take, n, np.int32)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _gathered(batches, length, leading, 1 << 20):
+        for columns in _gathered(batches, length, leading, 1 << 18):
             yield _rows(list(_packed(parts, columns[0], 64, *columns[1:])), ["part", "keys", "sets", "sizes"])
     return run
 
@@ -305,7 +305,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark: SparkSession = ready(docs.sparkSession)
     texts = _texts(docs, id_col, text_col)
     described = written(texts.mapInArrow(_describe(length), "id long, n long, set_id long"), "shingle-sets")
-    shared = (texts.mapInArrow(_by_document(length, parallelism(spark)), "part int, keys binary, places binary, ids binary")
+    shared = (texts.mapInArrow(_by_document(length, 4 * parallelism(spark)), "part int, keys binary, places binary, ids binary")
               .groupBy("part").applyInArrow(_count_shared, "id long, n long").groupBy("id").agg(F.sum("n").alias("shared")))
     able = described.join(shared, "id").where(100 * F.col("shared") >= percent * F.col("n"))
     texts = texts.join(broadcast_if_small(written(able.select("id").distinct(), "linkable")), "id", "left_semi")
