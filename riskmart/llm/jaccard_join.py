@@ -100,7 +100,7 @@ def _describe(length: int) -> Callable:
     return run
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], length: int, pick: Callable, limit: int = 1 << 20) -> Iterator[list]:
+def _gathered(batches: Iterator[pa.RecordBatch], length: int, pick: Callable, limit: int = 1 << 19) -> Iterator[list]:
     """Arrays that ``pick`` takes from each id and set, joined up to about ``limit`` values or 65,536 sets."""
     held, size = [], 0
     for batch in batches:

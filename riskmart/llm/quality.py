@@ -91,10 +91,10 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = []
     for batch in batches:
-        found = (x[lo:hi] for x, bounds in features(batch) for lo, hi in zip(bounds[:-1], bounds[1:]))
+        found = (x[lo:hi].astype(np.int32) for x, bounds in features(batch) for lo, hi in zip(bounds[:-1], bounds[1:]))
         rows += zip(batch.column("place").to_pylist(), batch.column("label").to_pylist(), found)
     rows.sort(key=lambda r: r[0])  # the order of updates must not depend on that of partitions
-    weights = fit([r[2].copy() for r in rows], np.array([r[1] for r in rows], float))
+    weights = fit([r[2] for r in rows], np.array([r[1] for r in rows], float))
     yield pa.record_batch([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["weights"])
 
 

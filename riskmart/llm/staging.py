@@ -9,6 +9,8 @@ from riskmart.session import fresh_dir, ship_package
 
 #: Most rows of a side that may be broadcast; a row of these sides holds a few numbers.
 BROADCAST_ROWS = 1_000_000
+BATCH_ROWS = 1_000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
@@ -31,8 +33,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 
 def ready(spark: SparkSession) -> SparkSession:
-    """Make the package importable in Python workers."""
+    """Make the package importable in Python workers, and send them texts in small batches.
+
+    Spark's default of 10,000 rows for a batch suits numbers; as many whole texts take a large part
+    of a worker's memory. A value that the session sets itself stays.
+    """
     ship_package(spark)
+    if spark.conf.get(_BATCH) == "10000":
+        spark.conf.set(_BATCH, BATCH_ROWS)
     return spark
 
 
