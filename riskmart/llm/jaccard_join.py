@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm import hashing
+from riskmart.llm import hashing, worker
 from riskmart.llm.components import connected_components
 from riskmart.llm.staging import broadcast_if_small, parallelism, ready, written
 
@@ -93,6 +93,7 @@ def _rows(rows: list[list], names: list[str]) -> pa.RecordBatch:
 
 def _describe(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker.release()
         for batch in batches:
             found = [(len(s), _fingerprint(s) if len(s) else None) for s in shingle_sets(batch, length)]
             yield pa.record_batch([batch.column("id"), pa.array([x[0] for x in found], pa.int64()),
@@ -102,6 +103,7 @@ def _describe(length: int) -> Callable:
 
 def _gathered(batches: Iterator[pa.RecordBatch], length: int, pick: Callable, limit: int = 1 << 19) -> Iterator[list]:
     """Arrays that ``pick`` takes from each id and set, joined up to about ``limit`` values or 65,536 sets."""
+    worker.release()
     held, size = [], 0
     for batch in batches:
         for id_, shingles in zip(batch.column("id").to_pylist(), shingle_sets(batch, length)):
@@ -113,6 +115,8 @@ def _gathered(batches: Iterator[pa.RecordBatch], length: int, pick: Callable, li
                     held, size = [], 0
     if held:
         yield [np.concatenate(c) for c in zip(*held)]
+    held.clear()
+    worker.release()
 
 
 def _by_document(length: int, parts: int) -> Callable:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm import hashing
+from riskmart.llm import hashing, worker
 from riskmart.llm.staging import broadcast_if_small, ready, written
 
 THRESHOLD = 0.3
@@ -89,12 +89,15 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    worker.release()
     rows = []
     for batch in batches:
         found = (x[lo:hi].astype(np.int32) for x, bounds in features(batch) for lo, hi in zip(bounds[:-1], bounds[1:]))
         rows += zip(batch.column("place").to_pylist(), batch.column("label").to_pylist(), found)
     rows.sort(key=lambda r: r[0])  # the order of updates must not depend on that of partitions
     weights = fit([r[2] for r in rows], np.array([r[1] for r in rows], float))
+    rows.clear()
+    worker.release()
     yield pa.record_batch([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["weights"])
 
 
@@ -125,6 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 def _score(weights) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker.release()
         for batch in batches:
             margins = [_margins(weights.value, found, bounds) for found, bounds in features(batch)]
             margin = np.concatenate(margins) + weights.value[-1] if margins else np.zeros(0)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.llm import worker
 from riskmart.llm.staging import ready
 
 MAX_TOKENS = 4096
@@ -30,9 +31,9 @@ MAX_TOKENS = 4096
 CHUNK_CHARS = 1 << 18
 READ_CHARS = 1 << 20
 #: Compiled states that a worker keeps; those with a row in the table, and characters with a column there.
-MAX_STATES = 400_000
-TABLE_STATES = 160_000
-TABLE_CHARS = 192
+MAX_STATES = 200_000
+TABLE_STATES = 120_000
+TABLE_CHARS = 160
 #: Longest word that is read in step with others.
 WORD_CHARS = 48
 
@@ -57,7 +58,9 @@ class Transducer:
 
     def __init__(self, scores: dict[str, float]) -> None:
         self.scores = scores
-        self.heads = {piece[:k] for piece in scores for k in range(1, len(piece))}
+        # Beginnings of longer pieces and all pieces; states share these strings.
+        self.heads = {piece[:k]: piece[:k] for piece in scores for k in range(1, len(piece))}
+        self.names = {piece: piece for piece in scores}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.states: dict[tuple, _State] = {}
         self.start = self.state((("", "", 0),))
@@ -76,7 +79,6 @@ class Transducer:
                 for old in self.states.values():
                     old.clear()
                 self.states.clear()
-                self.pairs.clear()
             found = self.states[open_] = _State()
             found.open, found.owner, found.number = open_, self, -1
         return found
@@ -96,6 +98,8 @@ class Transducer:
         key = (before, token)
         found = self.pairs.get(key)
         if found is None:
+            if len(self.pairs) >= MAX_STATES:
+                self.pairs.clear()
             found = self.pairs[key] = self.split(before + token) == ([before, token] if before else [token])
         return found
 
@@ -110,9 +114,9 @@ class Transducer:
             if since == "" and char == SPACE and before[-1:] != SPACE:
                 before = ""  # nothing joins across the start of a space
             if not token and text in self.scores and self.follows(before, text):
-                token, added = text, 1 - tokens
+                token, added = self.names[text], 1 - tokens
             if text in self.heads:
-                reached.append((text, before, tokens))
+                reached.append((self.heads[text], before, tokens))
         kept = [(text, before, tokens + added) for text, before, tokens in reached]
         return self.state((*kept, ("", token, 0))), added
 
@@ -131,7 +135,7 @@ class Transducer:
         return state.number
 
     def _compile(self, row: int, column: int) -> None:
-        state, added = self.rows[row][self.chars[column]]
+        state, added = self.step(self.rows[row].open, self.chars[column])
         number = self._row(state)
         self.table[row, column] = number << 6 | added + 32 if number >= 0 and -32 <= added < 32 else -1
 
@@ -218,20 +222,16 @@ def compose(transducer: Transducer, left: tuple, right: tuple) -> tuple:
     return left[0], left[1] + transducer.count(middle) + right[1], right[2]
 
 
-_COMPILED: dict[int, Transducer] = {}
-
-
 def _transducer(model) -> Transducer:
     """The transducer of a broadcast sentencepiece model, kept between the tasks of a worker."""
-    if model.value[0] not in _COMPILED:
+    def compiled() -> Transducer:
         import sentencepiece
 
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model.value[1])
         usable = [k for k in range(pieces.get_piece_size())
                   if not (pieces.is_control(k) or pieces.is_unknown(k) or pieces.is_byte(k) or pieces.is_unused(k))]
-        _COMPILED.clear()
-        _COMPILED[model.value[0]] = Transducer({pieces.id_to_piece(k): pieces.get_score(k) for k in usable})
-    return _COMPILED[model.value[0]]
+        return Transducer({pieces.id_to_piece(k): pieces.get_score(k) for k in usable})
+    return worker.keep(("transducer", model.value[0]), compiled)
 
 
 def _in_turns(transducer: Transducer, texts: list[str]) -> Iterator[int]:

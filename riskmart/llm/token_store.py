@@ -11,6 +11,8 @@ compressed size of every plane, so any block can be read without those before it
 from __future__ import annotations
 
 import binascii
+import os
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskmart.llm import worker
 from riskmart.llm.hashing import slices
 from riskmart.llm.staging import ready
 
@@ -52,8 +55,8 @@ def unpack(index: list[int], data: bytes) -> np.ndarray:
 class WordIds(dict):
     """Ids, as bytes, of each word that was encoded so far.
 
-    For tokenizers that drop white space and encode what stands between spaces
-    or line feeds on its own.
+    For tokenizers that ignore case and white space and encode letters, and signs between
+    them, on their own.
     """
 
     def __init__(self, tokenizer) -> None:
@@ -62,36 +65,51 @@ class WordIds(dict):
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.replace(b"\n", b" ").split(b" ") for t in texts]
+        split = [_words(t) for t in texts]
         new = list({word for words in split for word in words if word not in self})
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
-        if len(self) + len(known) > MAX_WORDS:
-            known.update((w, self[w]) for words in split for w in words if w in self)
+        if len(self) + len(new) > MAX_WORDS:
             self.clear()
-            out = [b"".join(map(known.__getitem__, words)) for words in split]
-            self.update((w, ids) for w, ids in known.items() if len(w) <= WORD_BYTES)
-            return out
-        self.update(known)
-        out = [b"".join(map(self.__getitem__, words)) for words in split]
+            new = list({word for words in split for word in words})
+        # A lower-case ASCII word is its own normal form, and the model alone encodes it. What the
+        # whole tokenizer returns for a word is large, so it gets few words at a time.
+        tokenize, other = self.tokenizer.model.tokenize, []
         for word in new:
+            if word.isalpha() and word.islower():
+                self[word] = np.array([t.id for t in tokenize(word.decode())], "<u4").tobytes()
+            else:
+                other.append(word)
+        for lo in range(0, len(other), 1000):
+            part = other[lo:lo + 1000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
+                self[word] = np.array(found.ids, "<u4").tobytes()
+        out = [b"".join(map(self.__getitem__, words)) for words in split]
+        for word in other:
             if len(word) > WORD_BYTES:
                 del self[word]
         return out
 
 
-_LOADED: dict[int, WordIds] = {}
+_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+_PLAIN = string.ascii_letters.encode() + string.digits.encode() + b" \n.," + bytes(range(128, 256))
+
+
+def _words(text: bytes) -> list[bytes]:
+    """Cut a text where its tokens end in any case: at spaces and line feeds and, without other signs, before commas and full stops."""
+    if not text.translate(None, _PLAIN):
+        text = text.translate(_LOWER)
+        if b",," not in text and b",." not in text and b".," not in text and b".." not in text:
+            text = text.replace(b",", b" , ").replace(b".", b" . ")
+    return text.replace(b"\n", b" ").split(b" ")
 
 
 def _word_ids(model) -> WordIds:
     """The tokenizer of a broadcast file, kept between the tasks of a worker."""
-    key, data = model.value
-    if key not in _LOADED:
+    def load() -> WordIds:
         from tokenizers import Tokenizer
 
-        _LOADED.clear()
-        _LOADED[key] = WordIds(Tokenizer.from_str(data))
-    return _LOADED[key]
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
+        return WordIds(Tokenizer.from_str(model.value[1]))
+    return worker.keep(("word ids", model.value[0]), load)
 
 
 _SCHEMA = "shard int, row int, doc_ids array<long>, lengths array<long>, n_ids long, planes array<int>, data binary"
