@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from riskmart.llm import hashing, worker
 from riskmart.llm.components import connected_components
-from riskmart.llm.staging import broadcast_if_small, parallelism, ready, written
+from riskmart.llm.staging import broadcast_if_small, ready, written
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -41,6 +41,9 @@ FREQUENT_DOCUMENTS = 24
 MAX_FREQUENT = 1_000_000
 #: Shingles that all sets of one tile may hold together.
 TILE_SHINGLES = 1 << 20
+#: Shingles that a task counts or indexes at once, and least number of such tasks.
+PART_SHINGLES = 1 << 22
+MIN_PARTS = 24
 
 _WORDS = hashing.separators_to_zero(b" \t\n\r\x0b\x0c")
 
@@ -91,6 +94,11 @@ def _rows(rows: list[list], names: list[str]) -> pa.RecordBatch:
                             *(pa.array([r[k].tobytes() for r in rows], pa.binary()) for k in range(1, len(names)))], names)
 
 
+def _parts(sized: DataFrame) -> int:
+    """Parts of the hash space for all shingles of the given sets, so that each fits a task at any size of the corpus."""
+    return max(MIN_PARTS, -(-(sized.agg(F.sum("n")).first()[0] or 0) // PART_SHINGLES))
+
+
 def _describe(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker.release()
@@ -163,14 +171,13 @@ def _frequent(least: int) -> Callable:
     return run
 
 
-def frequent_shingles(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(texts: DataFrame, length: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted upper halves of the hashes of frequent shingles, with their document counts.
 
     Counts cover all the given texts. Only the order of shingles depends on them,
     so the bound on their number changes speed and no result.
     """
-    spark = texts.sparkSession
-    counted = (texts.mapInArrow(_spread(length, 8 * parallelism(spark)), "part int, keys binary")
+    counted = (texts.mapInArrow(_spread(length, parts), "part int, keys binary")
                .groupBy("part").applyInArrow(_frequent(FREQUENT_DOCUMENTS), "key long, n_docs long"))
     top = counted.orderBy(F.desc("n_docs"), "key").limit(MAX_FREQUENT).toArrow()
     keys, counts = top.column("key").to_numpy().astype(np.uint32), top.column("n_docs").to_numpy()
@@ -309,12 +316,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark: SparkSession = ready(docs.sparkSession)
     texts = _texts(docs, id_col, text_col)
     described = written(texts.mapInArrow(_describe(length), "id long, n long, set_id long"), "shingle-sets")
-    shared = (texts.mapInArrow(_by_document(length, 4 * parallelism(spark)), "part int, keys binary, places binary, ids binary")
+    shared = (texts.mapInArrow(_by_document(length, _parts(described)), "part int, keys binary, places binary, ids binary")
               .groupBy("part").applyInArrow(_count_shared, "id long, n long").groupBy("id").agg(F.sum("n").alias("shared")))
     able = described.join(shared, "id").where(100 * F.col("shared") >= percent * F.col("n"))
-    texts = texts.join(broadcast_if_small(written(able.select("id").distinct(), "linkable")), "id", "left_semi")
-    keys = spark.sparkContext.broadcast(frequent_shingles(texts, length))
-    index = texts.mapInArrow(_index(length, percent, 8 * parallelism(spark), keys),
+    able = written(able.groupBy("id").agg(F.sum("n").alias("n")), "linkable")
+    texts, parts = texts.join(broadcast_if_small(able.select("id")), "id", "left_semi"), _parts(able)
+    keys = spark.sparkContext.broadcast(frequent_shingles(texts, length, parts))
+    index = texts.mapInArrow(_index(length, percent, parts, keys),
                              "part int, keys binary, sets binary, sizes binary")
     clusters = connected_components(index.groupBy("part").applyInArrow(_cluster(percent), "a long, b long"), "a", "b")
     sets = described.where("set_id is not null and id is not null").groupBy("set_id").agg(

@@ -42,8 +42,3 @@ def ready(spark: SparkSession) -> SparkSession:
     if spark.conf.get(_BATCH) == "10000":
         spark.conf.set(_BATCH, BATCH_ROWS)
     return spark
-
-
-def parallelism(spark: SparkSession) -> int:
-    """Partitions of a shuffle, as the session sets them for its data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
