@@ -88,7 +88,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ready(links.sparkSession)
     links = (links.where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right)))
              .select(F.col(left).cast("long").alias("node"), F.col(right).cast("long").alias("low")))
-    state = written(_joined(_joined(links).hint("rebalance")), "links")
+    state = written(_joined(_joined(links).distinct()), "links")
     while not _settled(state):
         state = written(_small_star(_large_star(_joined(state.hint("rebalance")))), "links")
     roots = state.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()

@@ -43,7 +43,7 @@ MAX_FREQUENT = 1_000_000
 TILE_SHINGLES = 1 << 20
 #: Shingles that a task counts or indexes at once, and least number of such tasks.
 PART_SHINGLES = 1 << 22
-MIN_PARTS = 24
+MIN_PARTS = 16
 
 _WORDS = hashing.separators_to_zero(b" \t\n\r\x0b\x0c")
 
