@@ -195,7 +195,8 @@ def _match(cosine: float) -> Callable:
         ids, side = table.column("id").to_numpy(), table.column("side").to_numpy()
         vectors = np.stack([np.frombuffer(x.as_buffer(), np.float64) for x in table.column("vector")])
         links = Links(len(ids))
-        if side.any():
+        one_block = all(table.column(x)[0] == table.column(y)[0] for x, y in (("a", "b"), ("i", "j")))
+        if not one_block:
             left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
             if len(left) and len(right):
                 _between(vectors, [build(vectors, left)], [build(vectors, right)], cosine, links)

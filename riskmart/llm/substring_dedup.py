@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from riskmart.llm.hashing import slices, text_bytes
 from riskmart.llm.staging import ready
 
-#: Least and most bytes of a chunk; on average it has 32 bytes more than the least.
-MIN_BYTES, MAX_BYTES = 24, 256
+#: Least and most bytes of a chunk; on average it has 32 bytes more than the least, which covers the bytes that decide on a cut.
+MIN_BYTES, MAX_BYTES = 32, 256
 #: Repeats in a row are cut out from this many bytes on; a passage of fifty words has about three times as many.
 MIN_REPEAT_BYTES = 100
 
