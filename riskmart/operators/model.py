@@ -127,7 +127,7 @@ def risk_pipeline(**forest_overrides) -> Pipeline:
         StringIndexer(inputCols=_text_cols(), outputCols=[f"{c}_idx" for c in CATEGORY_FIELDS],
                       handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORY_FIELDS],
-                      outputCols=[f"{c}_vec" for c in CATEGORY_FIELDS], dropLast=True, handleInvalid="keep"),
+                      outputCols=[f"{c}_vec" for c in CATEGORY_FIELDS], dropLast=True),
         VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORY_FIELDS], outputCol="features"),
         RandomForestClassifier(labelCol=LABEL, featuresCol="features", weightCol="weight", **params),
     ])

@@ -48,7 +48,7 @@ def archive_bronze(spark: SparkSession, archive_root: str, landed_files: DataFra
     per landing: archive name, header line and distinct archived lines, read
     back from the archive itself.
     """
-    folder = f"{archive_root.rstrip('/')}/dt={run_date:%Y-%m-%d}/batch={batch_id[:8]}"
+    folder = f"{archive_root.rstrip('/')}/dt={run_date:%Y-%m-%d}/batch={batch_id}"
     landings = landed_files.select("landing_id", "file_name", "exported_at", "landed_at", "header_line",
                                    archive_name(run_date, batch_id).alias("archive_name"))
     write_once(landings, f"{folder}/landings")

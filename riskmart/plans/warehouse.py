@@ -41,12 +41,17 @@ class LoadRecord:
     info: dict = field(default_factory=dict)
 
 
+class LoadConflict(RuntimeError):
+    """Another writer published a load since this job read the warehouse."""
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base_dir: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
         self.loads_dir = f"{self.root}/_loads"
+        self.started_from: int | None = None
 
     # ---- reading -------------------------------------------------------
     def records(self) -> list[LoadRecord]:
@@ -55,6 +60,8 @@ class Warehouse:
             if name.startswith("_") or name.startswith("."):
                 continue
             text = fs.read_text(self.spark, f"{self.loads_dir}/{name}/record.json")
+            if not text:  # another writer has created the record but not yet written it
+                continue
             d = json.loads(text)
             out.append(LoadRecord(d["seq"], d["load_id"], d.get("batch_id"), d["tables"],
                                   d.get("extras", {}), d.get("info", {})))
@@ -77,7 +84,18 @@ class Warehouse:
         return self.spark.read.parquet(*parts).select(*cols)
 
     def tables(self) -> dict[str, DataFrame]:
-        """A consistent snapshot: all tables of one committed load."""
+        """A consistent snapshot: all tables of one committed load.
+
+        A later publish through this object builds on that load, and fails if another one came in between.
+        """
+        self.started_from = self._last_seq()
+        return self._tables()
+
+    def _last_seq(self) -> int:
+        last = self.current()
+        return last.seq if last else 0
+
+    def _tables(self) -> dict[str, DataFrame]:
         paths = self.table_paths()
         return {name: self.table(name, paths) for name in WAREHOUSE_TABLES}
 
@@ -95,9 +113,10 @@ class Warehouse:
         violations, since rows it did not write are not its to fix.
         """
         appends = appends or {}
-        before = self.tables()
-        prev = self.current()
-        seq = (prev.seq + 1) if prev else 1
+        started = self._last_seq() if self.started_from is None else self.started_from
+        if self._last_seq() != started:
+            raise LoadConflict(f"load {started + 1} was committed after this job read the warehouse")
+        before, seq = self._tables(), started + 1
         load_id = f"{seq:010d}-{uuid.uuid4().hex[:8]}"
         current_paths = self.table_paths()
         written: dict[str, list[str]] = {}
@@ -117,10 +136,10 @@ class Warehouse:
                   "published_at": dt.datetime.now(dt.timezone.utc).isoformat(),
                   "tables": after_paths,
                   "extras": extra_paths, "info": info or {}}
-        staging = f"{self.loads_dir}/_pending-{load_id}"
-        fs.write_text(self.spark, f"{staging}/record.json", json.dumps(record))
-        if not fs.rename(self.spark, staging, f"{self.loads_dir}/{seq:010d}"):
-            raise RuntimeError(f"load {seq} was committed by another writer")
+        # Only one writer can create the record of a load.
+        if not fs.create_text(self.spark, f"{self.loads_dir}/{seq:010d}/record.json", json.dumps(record)):
+            raise LoadConflict(f"load {seq} was committed by another writer")
+        self.started_from = seq
         return LoadRecord(seq, load_id, batch_id, record["tables"], extra_paths, info or {})
 
     def _audit(self, before: dict[str, DataFrame], after: dict[str, DataFrame], changed: set[str],

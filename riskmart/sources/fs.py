@@ -7,6 +7,7 @@ Hadoop-compatible store, and lets a rerun detect work already done.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +53,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file; False if the path exists, so one of several writers succeeds."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        write_text(spark, path, text)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.create(hpath, False)

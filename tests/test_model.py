@@ -109,3 +109,14 @@ def test_exact_auc_against_pairs(spark):
     pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
     assert abs(evaluate.roc_auc(df).first()["roc_auc"] - pairs) < 1e-12
     assert evaluate.roc_auc(df.where("actual = 1")).first()["roc_auc"] is None
+
+
+def test_each_level_has_one_feature_and_unseen_values_have_none(spark):
+    rows = [(k, k, "female" if k % 2 else "male", "group A", "college", "standard", "none", k % 2) for k in range(40)]
+    names = ["landing_id", "line_no", *CATEGORY_FIELDS, M.LABEL]
+    train = spark.createDataFrame(rows, names).withColumn(M.LABEL, F.col(M.LABEL).cast("double")).withColumn("weight", F.lit(1.0))
+    model = M.fit_forest(train, numTrees=3, minInstancesPerNode=1)
+    assert model.stages[-1].numFeatures == 6
+    assert model.stages[-1].featureImportances.toArray()[:2].sum() > 0.99
+    unseen = spark.createDataFrame([(1, 1, "x", "x", "x", "x", "x")], names[:-1])
+    assert model.transform(unseen).first()["features"].numNonzeros() == 0

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from riskmart.operators import bronze, quality
 from riskmart.operators import model as M
-from riskmart.plans import maintenance, refresh
+from riskmart.plans import lake, maintenance, refresh
 from riskmart.plans.refresh import Lake, NoAcceptedLanding, RunContext
-from riskmart.plans.warehouse import AuditFailed
+from riskmart.plans.warehouse import AuditFailed, LoadConflict, Warehouse
 from riskmart.schemas import FACT_COLUMNS
 from riskmart.session import fresh_dir
 from riskmart.sources import tables as tb
@@ -178,7 +178,7 @@ def test_archive_is_write_once_and_a_new_batch_adds_copies(spark, sf0001):
              lake.archive_bronze(spark, root, lf, sr, day, "aaaaaaaa-0000-4000-8000-000000000000").collect()}
     assert again == {r["landing_id"]: r["data_lines"] for r in first.collect()}
     lake.archive_bronze(spark, root, lf, sr, day, "bbbbbbbb-0000-4000-8000-000000000000")
-    stored = spark.read.parquet(f"{root}/dt=2026-07-01/batch=aaaaaaaa/lines").count()
+    stored = spark.read.parquet(f"{root}/dt=2026-07-01/batch=aaaaaaaa-0000-4000-8000-000000000000/lines").count()
     assert stored == sr.count()
     assert spark.read.parquet(f"{root}/dt=2026-07-01/batch=bbbbbbbb/lines").count() == stored
 
@@ -193,3 +193,23 @@ def test_silver_rerun_replaces_only_its_batch(spark, sf0001, small_model):
     back = lake.write_silver(scored, root, RUN, "batch-one")
     assert back.count() == clean.count()
     assert lake.read_silver(spark, root).count() == 2 * clean.count()
+
+
+def test_second_of_two_overlapping_publishes_fails(spark, sf0001):
+    root = fresh_dir(spark, "two-writers")
+    one, two = Warehouse(spark, root, sf0001), Warehouse(spark, root, sf0001)
+    new = lambda wh, id_: wh.tables()["dim_interventions"].unionAll(
+        spark.createDataFrame([(id_, f"lunch {id_}", "none")], "i long, l string, t string"))
+    changed_one, changed_two = new(one, 9001), new(two, 9002)
+    one.publish({"dim_interventions": changed_one}, None)
+    with pytest.raises(LoadConflict):
+        two.publish({"dim_interventions": changed_two}, None)
+    assert {r[0] for r in Warehouse(spark, root, sf0001).table("dim_interventions").collect()} & {9001, 9002} == {9001}
+
+
+def test_batches_with_a_common_prefix_have_their_own_archives(spark, sf0001):
+    root, day = fresh_dir(spark, "archives"), dt.date(2026, 1, 1)
+    landed, lines = tb.landed_files(spark, sf0001), tb.score_records(spark, sf0001)
+    lake.archive_bronze(spark, root, landed, lines.where("line_no = 1"), day, "aaaaaaaa-0000-4000-8000-000000000001")
+    second = lake.archive_bronze(spark, root, landed, lines, day, "aaaaaaaa-0000-4000-8000-000000000002")
+    assert second.agg({"data_lines": "sum"}).first()[0] == lines.select("landing_id", "line_no").distinct().count()
