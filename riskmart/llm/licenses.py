@@ -2,7 +2,7 @@
 
 Every line of a file that may be a licence statement is compared with templates by the cosine of
 sparse TF-IDF vectors. A line can reach the least similarity with a template only if
-it holds one of the template's heaviest words, which filters lines before they are split
+it holds one of a few words that outweigh the others, which filters lines before they are split
 into words. A file without a statement inherits the licence of the nearest directory
 above it that has a licence file. All of it is DataFrame expressions.
 """
@@ -48,7 +48,8 @@ def template_vectors() -> tuple[list[tuple[int, str, str, float]], dict[str, flo
     rows, anchors = [], set()
     for k, c in enumerate(counts):
         norm = math.sqrt(sum((n * rarity[w]) ** 2 for w, n in c.items()))
-        weights = sorted(((n * rarity[w] / norm, w) for w, n in c.items()), reverse=True)
+        # Long words first: they are rare in other text, and any words will do that outweigh the rest.
+        weights = sorted(((n * rarity[w] / norm, w) for w, n in c.items()), key=lambda x: (-len(x[1]), x[1]))
         rows += [(k, TEMPLATES[k][0], w, x) for x, w in weights]
         left = 1.0
         for x, w in weights:
@@ -67,8 +68,11 @@ def statements(files: DataFrame, path_col: str = "path", text_col: str = "text")
     rare = F.broadcast(spark.createDataFrame(list(rarity.items()), "word string, rarity double"))
     lines = (files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.explode(F.split(text_col, "\n")).alias("line"))
              .where(F.col("line").rlike(r"(?i)\b(" + "|".join(sorted(anchors)) + r")\b"))
-             .select("path", F.lower("line").alias("line")).distinct())
-    words = (lines.select("path", F.xxhash64("line").alias("at"), F.explode(F.regexp_extract_all("line", F.lit(_WORD), 0)).alias("word"))
+             .select("path", F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0).alias("words")))
+    # A line is no more similar to a template than the template's words that it holds are heavy.
+    shares = [sum((F.when(F.array_contains("words", w), x * x).otherwise(0.0) for t, _, w, x in rows if t == k), F.lit(0.0)) for k in range(len(TEMPLATES))]
+    lines = lines.where(F.greatest(*shares) >= SIMILARITY ** 2 - 1e-9)
+    words = (lines.select("path", F.xxhash64("words").alias("at"), F.explode("words").alias("word"))
              .groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("n"))
              .join(rare, "word", "left").withColumn("value", F.col("n") * F.coalesce("rarity", F.lit(other))))
     norms = words.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
