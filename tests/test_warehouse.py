@@ -180,7 +180,7 @@ def test_archive_is_write_once_and_a_new_batch_adds_copies(spark, sf0001):
     lake.archive_bronze(spark, root, lf, sr, day, "bbbbbbbb-0000-4000-8000-000000000000")
     stored = spark.read.parquet(f"{root}/dt=2026-07-01/batch=aaaaaaaa-0000-4000-8000-000000000000/lines").count()
     assert stored == sr.count()
-    assert spark.read.parquet(f"{root}/dt=2026-07-01/batch=bbbbbbbb/lines").count() == stored
+    assert spark.read.parquet(f"{root}/dt=2026-07-01/batch=bbbbbbbb-0000-4000-8000-000000000000/lines").count() == stored
 
 
 def test_silver_rerun_replaces_only_its_batch(spark, sf0001, small_model):
