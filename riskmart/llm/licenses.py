@@ -1,7 +1,7 @@
 """Licence scan of a file tree.
 
 Every line of a file that may be a licence statement is compared with templates by the cosine of
-sparse TF-IDF vectors. A line can reach the least similarity with a template only if
+sparse TF-IDF vectors without the commonest English words. A line can reach the least similarity with a template only if
 it holds one of a few words that outweigh the others, which filters lines before they are split
 into words. A file without a statement inherits the licence of the nearest directory
 above it that has a licence file. All of it is DataFrame expressions.
@@ -13,7 +13,7 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm.staging import broadcast_if_small, written
@@ -36,13 +36,15 @@ TEMPLATES = (
     ("proprietary", "All rights reserved."),
 )
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
+#: Words that say nothing about a licence and stand in most lines of any text.
+STOP_WORDS = ("a", "all", "and", "any", "are", "by", "in", "is", "of", "only", "or", "the", "this", "to", "under", "with")
 _WORD = "[a-z0-9]+"
 
 
 def template_vectors() -> tuple[list[tuple[int, str, str, float]], dict[str, float], float, set[str]]:
     """Rows (template, licence, word, weight) of unit vectors, the rarity of words, that of all others, and the words
     of which a similar line must hold one."""
-    counts = [Counter(re.findall(_WORD, text.lower())) for _, text in TEMPLATES]
+    counts = [Counter(w for w in re.findall(_WORD, text.lower()) if w not in STOP_WORDS) for _, text in TEMPLATES]
     spread = Counter(word for c in counts for word in c)
     rarity = {word: 1 + math.log((1 + len(counts)) / (1 + n)) for word, n in spread.items()}
     rows, anchors = [], set()
@@ -67,12 +69,19 @@ def statements(files: DataFrame, path_col: str = "path", text_col: str = "text")
     templates = F.broadcast(spark.createDataFrame(rows, "template int, license string, word string, weight double"))
     rare = F.broadcast(spark.createDataFrame(list(rarity.items()), "word string, rarity double"))
     lines = (files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.explode(F.split(text_col, "\n")).alias("line"))
-             .where(F.col("line").rlike(r"(?i)\b(" + "|".join(sorted(anchors)) + r")\b"))
-             .select("path", F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0).alias("words")))
-    # A line is no more similar to a template than the template's words that it holds are heavy.
-    shares = [sum((F.when(F.array_contains("words", w), x * x).otherwise(0.0) for t, _, w, x in rows if t == k), F.lit(0.0)) for k in range(len(TEMPLATES))]
-    lines = lines.where(F.greatest(*shares) >= SIMILARITY ** 2 - 1e-9)
+             .where(F.col("line").rlike(r"(?i)\b(" + "|".join(sorted(anchors)) + r")\b")))
+
+    def may_match(words: Column) -> Column:
+        """A line is no more similar to a template than the template's words that it holds are heavy."""
+        shares = [sum((F.when(F.array_contains(words, w), x * x).otherwise(0.0) for t, _, w, x in rows if t == k), F.lit(0.0))
+                  for k in range(len(TEMPLATES))]
+        return F.greatest(*shares) >= SIMILARITY ** 2 - 1e-9
+
+    # Inside an array of one, a line is split into words once for all comparisons.
+    split = F.array(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0))
+    lines = lines.select("path", F.explode(F.filter(split, may_match)).alias("words"))
     words = (lines.select("path", F.xxhash64("words").alias("at"), F.explode("words").alias("word"))
+             .where(~F.col("word").isin(*STOP_WORDS))
              .groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("n"))
              .join(rare, "word", "left").withColumn("value", F.col("n") * F.coalesce("rarity", F.lit(other))))
     norms = words.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
