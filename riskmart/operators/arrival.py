@@ -10,8 +10,8 @@ buckets, giving a grid of cells:
   counts in full: a prefix sum over the cell histogram (a grid bounded by
   the bucket counts, not the data) gives that number per cell;
 * M in L's own export bucket, or in L's landing bucket with a later export
-  bucket, is counted exactly inside that bucket with a sort and a Fenwick
-  tree, one Arrow batch per bucket.
+  bucket, is counted exactly inside that bucket by a merge count in numpy,
+  one Arrow batch per bucket.
 
 Bucket counts are chosen so that a bucket holds about ``bucket_rows``
 landings, so each per-bucket task stays bounded as the table grows.
@@ -33,38 +33,26 @@ from riskmart.session import ship_package
 
 def _splits(df: DataFrame, column: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(column, probs, 0.0005)))
+    cuts = sorted(set(df.approxQuantile(column, probs, min(0.0005, 0.25 / buckets))))
     splits = [-math.inf, *cuts, math.inf]
     return splits if len(splits) >= 3 else [-math.inf, 0.0, math.inf]
 
 
 def _count_dominated(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each i: #{j : keys[j] > keys[i] and values[j] < values[i]} (strict in both)."""
-    n = len(keys)
-    out = np.zeros(n, dtype=np.int64)
-    if n == 0:
-        return out
-    ranks = np.searchsorted(np.unique(values), values)  # 0-based value ranks
-    tree = np.zeros(len(np.unique(values)) + 1, dtype=np.int64)
-    order = np.lexsort((values, -keys))  # keys descending
-    i = 0
-    while i < n:
-        j = i
-        while j < n and keys[order[j]] == keys[order[i]]:
-            j += 1
-        for k in order[i:j]:  # query: inserted rows all have larger keys
-            r = ranks[k]
-            total = 0
-            while r > 0:
-                total += tree[r]
-                r -= r & -r
-            out[k] = total
-        for k in order[i:j]:  # then insert this key's rows
-            r = ranks[k] + 1
-            while r < len(tree):
-                tree[r] += 1
-                r += r & -r
-        i = j
+    # In this order a row can only be passed by rows before it; among equal keys, none before it has a smaller value.
+    order = np.lexsort((-values, -keys))
+    ranks = np.unique(values[order], return_inverse=True)[1]
+    place, counts = np.arange(len(order)), np.zeros(len(order), dtype=np.int64)
+    half = 1
+    while half < len(order):  # each pair of rows meets once, in the two halves of one block
+        block, left = place // (2 * half), place // half % 2 == 0
+        by_value = np.lexsort((left, ranks, block))
+        smaller = np.cumsum(left[by_value]) - block[by_value] * half
+        counts[by_value] += np.where(left[by_value], 0, smaller)
+        half *= 2
+    out = np.empty_like(counts)
+    out[order] = counts
     return out
 
 
@@ -85,7 +73,7 @@ def overtaken_counts(landings: DataFrame, bucket_rows: int = 50_000) -> DataFram
                           F.unix_micros("exported_at").cast("double").alias("e"),
                           F.unix_micros("landed_at").cast("double").alias("l")).checkpoint(eager=True)
     n = pts.count()
-    buckets = max(1, min(1024, math.ceil(n / bucket_rows)))
+    buckets = max(1, math.ceil(n / bucket_rows))
     if buckets > 1:
         pts = Bucketizer(splitsArray=[_splits(pts, "e", buckets), _splits(pts, "l", buckets)],
                          inputCols=["e", "l"], outputCols=["b", "c"]).transform(pts)

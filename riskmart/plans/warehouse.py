@@ -78,10 +78,14 @@ class Warehouse:
                 for name in WAREHOUSE_TABLES}
 
     def table(self, name: str, paths: dict[str, list[str]] | None = None) -> DataFrame:
+        """A table's current version; empty if it was never loaded, with nulls in columns that it lacks."""
         parts = (paths or self.table_paths())[name]
         schema = WAREHOUSE_SCHEMAS[name]
-        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-        return self.spark.read.parquet(*parts).select(*cols)
+        if parts == [table_path(self.base_dir, name)] and not fs.exists(self.spark, parts[0]):
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.parquet(*parts)
+        return stored.select(*[(F.col(f.name) if f.name in stored.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                               for f in schema.fields])
 
     def tables(self) -> dict[str, DataFrame]:
         """A consistent snapshot: all tables of one committed load.

@@ -213,3 +213,15 @@ def test_batches_with_a_common_prefix_have_their_own_archives(spark, sf0001):
     lake.archive_bronze(spark, root, landed, lines.where("line_no = 1"), day, "aaaaaaaa-0000-4000-8000-000000000001")
     second = lake.archive_bronze(spark, root, landed, lines, day, "aaaaaaaa-0000-4000-8000-000000000002")
     assert second.agg({"data_lines": "sum"}).first()[0] == lines.select("landing_id", "line_no").distinct().count()
+
+
+def test_a_warehouse_may_start_empty_or_without_lineage(spark, sf0001):
+    root = fresh_dir(spark, "old-warehouse")
+    assert new_lake(spark, "empty").warehouse(spark, root).table("fact_student_scores").count() == 0
+    for name in ("dim_demographics", "dim_interventions", "fact_student_scores"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").drop("batch_id", "load_date").write.parquet(f"{root}/{name}.parquet")
+    wh = new_lake(spark, "no_lineage").warehouse(spark, root)
+    maintenance.migrate_lineage(wh, dt.datetime(2026, 7, 1))
+    fact = wh.table("fact_student_scores")
+    assert fact.count() > 0
+    assert fact.where("batch_id is null or load_date is null").count() == 0
