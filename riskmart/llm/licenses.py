@@ -80,6 +80,7 @@ def statements(files: DataFrame, path_col: str = "path", text_col: str = "text")
     # Inside an array of one, a line is split into words once for all comparisons.
     split = F.array(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0))
     lines = lines.select("path", F.explode(F.filter(split, may_match)).alias("words"))
+    lines = written(lines, "license-lines")  # read twice below, for norms and for products
     words = (lines.select("path", F.xxhash64("words").alias("at"), F.explode("words").alias("word"))
              .where(~F.col("word").isin(*STOP_WORDS))
              .groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("n"))
