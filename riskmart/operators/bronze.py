@@ -123,7 +123,11 @@ def landing_status(landed_files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def validate_landings(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
     """Accept or reject every landed file, with the counts behind the decision."""
-    status = landing_status(landed_files, parsed_lines(score_records))
+    return decisions(landing_status(landed_files, parsed_lines(score_records)))
+
+
+def decisions(status: DataFrame) -> DataFrame:
+    """The columns of a landing's status that decide on it."""
     return status.select("landing_id", "file_name", "header_fields", "extra_field_lines",
                          "non_numeric_lines", "null_category_lines", "over_length_lines",
                          "kept_lines", "accepted")

@@ -108,9 +108,12 @@ def parse_bronze_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_landings(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: header width, extra-field, non-numeric, null-category and over-long lines, kept lines,
-    and the accept decision.
+    and the accept decision. Rejected landings go to the quarantine with their reasons.
     """
-    return bronze.validate_landings(*_bronze(spark, root))
+    lk = Lake(fresh_dir(spark, "validate_landings"))
+    status = _lines_and_status(spark, root)[1].checkpoint(eager=True)
+    lake.quarantine(status, lk.quarantine, RUN_BATCH_ID)
+    return bronze.decisions(status)
 
 
 def clean_bronze(spark: SparkSession, root: str) -> DataFrame:
