@@ -1,8 +1,8 @@
 """Substring deduplication by content-defined chunks.
 
-A gear hash rolls over the bytes of a text, and a chunk ends where the hash of the last 32 bytes
-has a fixed pattern. So a passage is cut alike wherever it stands, and text inserted before
-it shifts no cut inside. A chunk that a document with a smaller id holds, too, is a
+A gear hash rolls over the bytes of a text, and a chunk ends where the hash of the last 16 bytes
+is the least among its neighbours. So only nearby bytes decide on a cut: a passage is cut alike wherever it stands,
+but for a few bytes at its ends. A chunk that a document with a smaller id holds, too, is a
 repeat. Repeats in a row that are long enough are cut out of the text.
 """
 
@@ -19,24 +19,33 @@ from pyspark.sql import functions as F
 from riskmart.llm.hashing import slices, text_bytes
 from riskmart.llm.staging import ready
 
-#: Least and most bytes of a chunk; on average it has 32 bytes more than the least, which covers the bytes that decide on a cut.
-MIN_BYTES, MAX_BYTES = 32, 256
+#: Bytes that the hash covers, and hashes on either side that a cut is compared with; a chunk has at least as many bytes, about twice as many on average.
+NEAR_BYTES = 16
+#: Most bytes of a chunk.
+MAX_BYTES = 256
 #: Repeats in a row are cut out from this many bytes on; a passage of fifty words has about three times as many.
 MIN_REPEAT_BYTES = 100
 
 _GEAR = np.random.default_rng(20240301).integers(0, 2**32, 256, dtype=np.uint32)
-_PATTERN_BITS = 5
+_NO_CUT = np.uint32(0xFFFFFFFF)
 
 
 def cut_points(data: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
     """For each text between neighbouring ``bounds``, the ends of its chunks."""
     rolled = _GEAR[data]
-    for k in range(5):  # doubles the bytes that count, up to 32
+    for k in range(4):  # doubles the bytes that count, up to 16
         step = 1 << k
         shifted = rolled.copy()
         shifted[step:] += rolled[:-step] << np.uint32(step)
         rolled = shifted
-    marks = np.flatnonzero(rolled >> np.uint32(32 - _PATTERN_BITS) == 0) + 1
+    # No cut depends on another text: hashes that reach back into one are left out, and so are the next text's first ones.
+    for lo in bounds[:-1].tolist():
+        rolled[lo:lo + NEAR_BYTES] = _NO_CUT
+    least = np.pad(rolled, NEAR_BYTES, constant_values=_NO_CUT)
+    for k in range(5):  # the least of 32 hashes in a row, then of 33
+        least = np.minimum(least[:-(1 << k)], least[1 << k:])
+    least = np.minimum(least[:-1], least[1:])
+    marks = np.flatnonzero((rolled == least) & (rolled != _NO_CUT)) + 1
     first = np.searchsorted(marks, bounds)
     for lo, hi, a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), first[:-1].tolist(), first[1:].tolist()):
         ends, last = [], lo
@@ -44,7 +53,7 @@ def cut_points(data: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
             while mark - last > MAX_BYTES:
                 last += MAX_BYTES
                 ends.append(last)
-            if mark - last >= MIN_BYTES or mark == hi > last:
+            if mark - last >= NEAR_BYTES or mark == hi > last:
                 ends.append(mark)
                 last = mark
         yield ends

@@ -162,6 +162,15 @@ def test_repeated_passages_are_cut_and_other_text_stays(spark, docs, none):
     assert substring_dedup.cut_repeats(none).count() == 0 and substring_dedup.cut_repeats(docs).count() == len(TEXTS)
 
 
+def test_passages_of_fifty_one_words_are_found_at_any_offset(spark):
+    rng, rows = random.Random(8), []
+    for k in range(400):
+        passage = " ".join(words(1000 + k, 51)) if k % 20 else " ".join(["".join(words(1000 + k, 2))] * 51)
+        rows += [(2 * k + j, " ".join([*words(5000 + 2 * k + j, rng.randint(0, 90)), passage, *words(9000 + 2 * k + j, rng.randint(0, 90))])) for j in (0, 1)]
+    got = {r.doc_id: r.has_repeats for r in substring_dedup.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [k for k in range(400) if not got[2 * k + 1]] == []
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/code", "text\n  licensed under the apache license, version 2.0\n"), ("a/b/c/other", "nothing"),
