@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import binascii
 import os
+import re
 import string
 from collections.abc import Callable, Iterator
 
@@ -91,14 +92,14 @@ class WordIds(dict):
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _PLAIN = string.ascii_letters.encode() + string.digits.encode() + b" \n.," + bytes(range(128, 256))
+#: A comma or full stop that no other sign joins; any character beyond ASCII may be one.
+_ALONE = re.compile(rb"(?<![.,\x80-\xff])[.,](?![.,\x80-\xff])")
 
 
 def _words(text: bytes) -> list[bytes]:
-    """Cut a text where its tokens end in any case: at spaces and line feeds and, without other signs, before commas and full stops."""
+    """Cut a text where its tokens end in any case: at spaces and line feeds and, without other ASCII signs, around lone commas and full stops."""
     if not text.translate(None, _PLAIN):
-        text = text.translate(_LOWER)
-        if b",," not in text and b",." not in text and b".," not in text and b".." not in text:
-            text = text.replace(b",", b" , ").replace(b".", b" . ")
+        text = _ALONE.sub(rb" \g<0> ", text.translate(_LOWER))
     return text.replace(b"\n", b" ").split(b" ")
 
 

@@ -136,6 +136,15 @@ def test_stored_ids_are_those_of_the_library(spark, docs, none, tmp_path):
     assert token_store.read_documents(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_signs_beyond_ascii_keep_their_ids_beside_commas_and_full_stops():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["“ja”, sagte er.", "warte…, gut", "price 5€.", "«non», dit-il", "été, déjà.", "漢字。, a.", "plain, text. 3,5 or 4.", "a , b . c"]
+    want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert token_store.WordIds(library).encode([t.encode() for t in texts]) == want
+
+
 def test_packed_ids_come_back():
     ids = np.random.default_rng(1).integers(0, 2**32, 1000, dtype=np.uint32)
     assert (token_store.unpack(*token_store.pack(ids, block=64)) == ids).all() and len(token_store.unpack([], b"")) == 0
