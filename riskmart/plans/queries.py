@@ -199,9 +199,14 @@ def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_forest(spark: SparkSession, root: str) -> DataFrame:
-    """The fitted forest's feature importances by encoded field level."""
-    trained = current_model(spark, root)
-    return training.forest_summary(spark, trained)
+    """Fit the forest on the train part of this folder's landings; its feature importances by encoded field level.
+
+    Every call fits anew. The model is kept apart from the registered ones, which the scoring queries use.
+    """
+    split = M.stratified_split(_training(spark, root).checkpoint(eager=True)).checkpoint(eager=True)
+    model = M.fit_forest(M.weighted_train_rows(split).checkpoint(eager=True))
+    version, path = training.ModelRegistry(spark, fresh_dir(spark, "train_forest")).save(model)
+    return training.forest_summary(spark, training.TrainedModel(model, version, path, {}))
 
 
 def train_risk_model(spark: SparkSession, root: str) -> DataFrame:

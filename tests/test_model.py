@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.expressions import at_risk_flag
 from riskmart.operators import bronze, evaluate
 from riskmart.operators import model as M
-from riskmart.plans import training
+from riskmart.plans import queries, training
 from riskmart.schemas import CATEGORY_FIELDS
 from riskmart.session import fresh_dir
 from riskmart.sources import tables as tb
@@ -120,3 +120,13 @@ def test_each_level_has_one_feature_and_unseen_values_have_none(spark):
     assert model.stages[-1].featureImportances.toArray()[:2].sum() > 0.99
     unseen = spark.createDataFrame([(1, 1, "x", "x", "x", "x", "x")], names[:-1])
     assert model.transform(unseen).first()["features"].numNonzeros() == 0
+
+
+def test_the_forest_is_fitted_on_the_given_tables_although_a_model_is_known(spark, sf0001, monkeypatch):
+    rows = [(k, k, "x" if k % 2 else "y", "x", "x", "x", "x", float(k % 2), 1.0) for k in range(40)]
+    old = M.fit_forest(spark.createDataFrame(rows, ["landing_id", "line_no", *CATEGORY_FIELDS, M.LABEL, "weight"]), numTrees=3, minInstancesPerNode=1)
+    monkeypatch.setitem(queries._MODELS, sf0001, training.TrainedModel(old, "old", "old", {}))
+    got = queries.train_forest(spark, sf0001).collect()
+    genders = {r[0] for r in queries.training_set(spark, sf0001).select(CATEGORY_FIELDS[0]).distinct().collect()}
+    assert {r["level"] for r in got if r["feature"] == "Gender"} <= genders | {None} and len(got) > 6
+    assert abs(sum(r["importance"] for r in got) - 1) < 1e-6 and got[0]["model_version"] != "old"
