@@ -1,9 +1,8 @@
 """Licence scan of a file tree.
 
-Every line of a file that may be a licence statement is compared with templates by the cosine of
-sparse TF-IDF vectors without the commonest English words. A line can reach the least similarity with a template only if
-it holds one of a few words that outweigh the others, which filters lines before they are split
-into words. A file without a statement inherits the licence of the nearest directory
+Texts are compared with templates by the cosine of sparse TF-IDF vectors without the commonest English words. Each template
+has a key word, and wherever a text has it, the window of the template's length around it is compared, across line
+ends. SPDX tags name their licence themselves. A file without a statement inherits the licence of the nearest directory
 above it that has a licence file. All of it is DataFrame expressions.
 """
 
@@ -13,83 +12,97 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm.staging import broadcast_if_small, written
 
 SIMILARITY = 0.7
 
-#: Statements by which files name their licence.
+#: Statements by which files name their licence, titles of licences, and sentences from their bodies.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1"),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("proprietary", "All rights reserved."),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    *((f"{short}-{version}", f"{name} General Public License{text}")
+      for short, name, versions in (("GPL", "GNU", ("2.0", "3.0")), ("LGPL", "GNU Lesser", ("2.1", "3.0")), ("LGPL", "GNU Library", ("2.0",)),
+                                    ("AGPL", "GNU Affero", ("3.0",)))
+      for version in versions
+      for text in (f", version {version.removesuffix('.0')}",
+                   f" as published by the Free Software Foundation, either version {version.removesuffix('.0')} of the License")),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-1.1", "Mozilla Public License, version 1.1"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"),
+    ("EPL-1.0", "Eclipse Public License, version 1.0"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("BSD-3-Clause", "endorse or promote products derived from this software without specific prior written permission"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    *((f"CC-{short}-{version}", text.format(version)) for version in ("3.0", "4.0") for short, text in (
+        ("BY", "Creative Commons Attribution {} International License"), ("BY", "Licensed under CC BY {}"),
+        ("BY-SA", "Creative Commons Attribution-ShareAlike {} International License"), ("BY-SA", "Licensed under CC BY-SA {}"),
+        ("BY-NC", "Creative Commons Attribution-NonCommercial {} International License"), ("BY-NC", "Licensed under CC BY-NC {}"))),
+    ("proprietary", "All rights reserved"),
 )
+#: Key words; the first of them that a template has is its own.
+KEYS = ("cc", "creative", "unencumbered", "permission", "redistribution", "license", "reserved")
+#: Counts only in files that name no other licence, since most licence texts say so, too.
+LAST_RESORT = "proprietary"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 #: Words that say nothing about a licence and stand in most lines of any text.
-STOP_WORDS = ("a", "all", "and", "any", "are", "by", "in", "is", "of", "only", "or", "the", "this", "to", "under", "with")
+STOP_WORDS = ("a", "all", "and", "any", "are", "in", "is", "of", "only", "or", "the", "this", "to", "under", "with")
 _WORD = "[a-z0-9]+"
+_SPDX = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]*[A-Za-z0-9])"
 
 
-def template_vectors() -> tuple[list[tuple[int, str, str, float]], dict[str, float], float, set[str]]:
-    """Rows (template, licence, word, weight) of unit vectors, the rarity of words, that of all others, and the words
-    of which a similar line must hold one."""
-    counts = [Counter(w for w in re.findall(_WORD, text.lower()) if w not in STOP_WORDS) for _, text in TEMPLATES]
+def template_vectors() -> tuple[list[tuple], dict[str, float], float]:
+    """Rows (key, place of the key, length, licence, weights of a unit vector), the rarity of words, and that of all others."""
+    texts = [re.findall(_WORD, text.lower()) for _, text in TEMPLATES]
+    counts = [Counter(w for w in words if w not in STOP_WORDS) for words in texts]
     spread = Counter(word for c in counts for word in c)
     rarity = {word: 1 + math.log((1 + len(counts)) / (1 + n)) for word, n in spread.items()}
-    rows, anchors = [], set()
-    for k, c in enumerate(counts):
+    rows = []
+    for (license_, _), words, c in zip(TEMPLATES, texts, counts):
         norm = math.sqrt(sum((n * rarity[w]) ** 2 for w, n in c.items()))
-        # Long words first: they are rare in other text, and any words will do that outweigh the rest.
-        weights = sorted(((n * rarity[w] / norm, w) for w, n in c.items()), key=lambda x: (-len(x[1]), x[1]))
-        rows += [(k, TEMPLATES[k][0], w, x) for x, w in weights]
-        left = 1.0
-        for x, w in weights:
-            if math.sqrt(max(0.0, left)) < SIMILARITY:  # the other words alone are not enough
-                break
-            anchors.add(w)
-            left -= x * x
-    return rows, rarity, 1 + math.log(1 + len(counts)), anchors
+        key = next(k for k in KEYS if k in words)
+        rows.append((key, words.index(key), len(words), license_, {w: n * rarity[w] / norm for w, n in c.items()}))
+    return rows, rarity, 1 + math.log(1 + len(counts))
 
 
 def statements(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
-    """(path, license, similarity): the licence whose template is most similar to a line of the file, if any is similar enough."""
-    spark = files.sparkSession
-    rows, rarity, other, anchors = template_vectors()
-    templates = F.broadcast(spark.createDataFrame(rows, "template int, license string, word string, weight double"))
-    rare = F.broadcast(spark.createDataFrame(list(rarity.items()), "word string, rarity double"))
-    lines = (files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.explode(F.split(text_col, "\n")).alias("line"))
-             .where(F.col("line").rlike(r"(?i)\b(" + "|".join(sorted(anchors)) + r")\b")))
-
-    def may_match(words: Column) -> Column:
-        """A line is no more similar to a template than the template's words that it holds are heavy."""
-        shares = [sum((F.when(F.array_contains(words, w), x * x).otherwise(0.0) for t, _, w, x in rows if t == k), F.lit(0.0))
-                  for k in range(len(TEMPLATES))]
-        return F.greatest(*shares) >= SIMILARITY ** 2 - 1e-9
-
-    # Inside an array of one, a line is split into words once for all comparisons.
-    split = F.array(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0))
-    lines = lines.select("path", F.explode(F.filter(split, may_match)).alias("words"))
-    lines = written(lines, "license-lines")  # read twice below, for norms and for products
-    words = (lines.select("path", F.xxhash64("words").alias("at"), F.explode("words").alias("word"))
-             .where(~F.col("word").isin(*STOP_WORDS))
-             .groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("n"))
-             .join(rare, "word", "left").withColumn("value", F.col("n") * F.coalesce("rarity", F.lit(other))))
-    norms = words.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
-    products = words.join(templates, "word").groupBy("path", "at", "template", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-    similar = products.join(norms, ["path", "at"]).select("path", "license", F.round(F.col("product") / F.col("norm"), 6).alias("similarity"))
-    return (similar.where(F.col("similarity") >= SIMILARITY).groupBy("path")
-            .agg(F.max(F.struct("similarity", "license")).alias("best")).select("path", "best.license", "best.similarity"))
+    """(path, license, similarity): the licence whose template is most similar to a window of the file, if any is similar enough."""
+    rows, rarity, other = template_vectors()
+    reach = max(length for _, _, length, _, _ in rows)
+    templates = F.broadcast(files.sparkSession.createDataFrame(rows, "key string, place int, length int, license string, weights map<string,double>"))
+    texts = files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
+    tagged = (texts.where(F.col("text").contains("SPDX-License-Identifier:"))
+              .select("path", F.explode(F.regexp_extract_all("text", F.lit(_SPDX), 1)).alias("license"))
+              .select("path", F.regexp_replace("license", "-(only|or-later)$|[+]$", "").alias("license"), F.lit(1.0).alias("similarity")))
+    plain = F.regexp_replace(F.lower("text"), "licence", "license")
+    edge = F.array_repeat(F.lit(""), reach)
+    found = texts.where(F.col("text").rlike(r"(?i)\b(licence|" + "|".join(KEYS) + r")\b"))
+    # Inside an array of one, a text is split into words once for all windows.
+    near = F.flatten(F.transform(F.array(F.concat(edge, F.regexp_extract_all(plain, F.lit(_WORD), 0), edge)), lambda words: F.transform(
+        F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.element_at(words, at).isin(*KEYS)),
+        lambda at: F.slice(words, at - reach, 2 * reach + 1))))
+    windows = (found.select("path", F.explode(near).alias("near")).withColumn("key", F.element_at("near", reach + 1)).join(templates, "key")
+               .select("path", "license", "weights", F.filter(F.slice("near", reach + 1 - F.col("place"), F.col("length")),
+                                                              lambda w: ~w.isin("", *STOP_WORDS)).alias("words")))
+    rare = F.create_map(*(F.lit(x) for pair in rarity.items() for x in pair))
+    value = lambda word: F.size(F.filter("words", lambda w: w == word)) * F.coalesce(F.element_at(rare, word), F.lit(other))
+    total = lambda term: F.aggregate(F.array_distinct("words"), F.lit(0.0), lambda sum_, word: sum_ + term(word))
+    product = total(lambda w: value(w) * F.coalesce(F.element_at("weights", w), F.lit(0.0)))
+    similar = windows.select("path", "license", F.round(product / F.sqrt(total(lambda w: value(w) * value(w))), 6).alias("similarity"))
+    return (similar.where(F.col("similarity") >= SIMILARITY).unionByName(tagged).groupBy("path")
+            .agg(F.max(F.struct((F.col("license") != LAST_RESORT).alias("named"), "similarity", "license")).alias("best"))
+            .select("path", "best.license", "best.similarity"))
 
 
 def scan(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:

@@ -190,6 +190,25 @@ def test_licences_are_stated_or_inherited(spark):
     assert licenses.scan(files.limit(0)).count() == 0
 
 
+def test_usual_headers_and_licence_files_are_recognised(spark):
+    texts = {
+        "Copyright (c) 2020 Acme Inc. All rights reserved.": "proprietary",
+        "MIT License\n\nCopyright (c) 2020 A\n\nPermission is hereby granted, free of charge, to any person obtaining\na copy of this software and associated files": "MIT",
+        "This project is released under the MIT License. See the LICENSE file for details.": "MIT",
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance': "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "GPL-2.0", "GNU General Public License, version 3": "GPL-3.0",
+        "under the terms of the GNU Lesser General Public License\n * as published by the Free Software Foundation; either\n * version 2.1 of the License": "LGPL-2.1",
+        "subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided": "ISC",
+        "Copyright A. All rights reserved.\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided": "BSD-2-Clause",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Er kam mit in die Stadt; a driving license is needed, with permission of the public": None}
+    files = spark.createDataFrame([(f"{k}/file", "some words\n" + t) for k, t in enumerate(texts)], "path string, text string")
+    got = {int(r.path.split("/")[0]): r.license for r in licenses.scan(files).collect()}
+    assert [got[k] for k in range(len(texts))] == list(texts.values())
+
+
 def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))
