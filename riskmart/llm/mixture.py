@@ -54,9 +54,15 @@ def sample_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``most`` times. A null source is a source of its own, the last one. The same rows and seed give the same
     result, however they are partitioned. Rows that repeat an id are sampled on their own. Other columns are ignored.
     """
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+    return _sampled(docs, F.lit(0), id_col, text_col, source_col, weights, most, seed).drop("_row")
+
+
+def _sampled(docs: DataFrame, row: Column, id_col: str, text_col: str, source_col: str,
+             weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COPIES, seed: int = 42) -> DataFrame:
+    """The result of ``sample_sources`` with the key ``row`` of each row as ``_row``; rows alike in id and size are in its order."""
+    sized = docs.select(F.col(id_col).alias("id"), row.alias("_row"), F.col(source_col).alias("source"),
                         F.coalesce(F.regexp_count(F.col(text_col), F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long").alias("size"))
-    ordered = written(number_rows(sized, [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("id", F.lit(seed)), F.col("id")],
+    ordered = written(number_rows(sized, [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("id", F.lit(seed)), F.col("id"), F.col("_row")],
                                   "_place", start=0), "sizes")
     sources = written(ordered.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("_place").alias("_first")), "sources")
     targets = sources.join(source_targets(sources.select("source", "source_size"), weights, most)
@@ -70,13 +76,13 @@ def sample_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     best = tried.select(F.col("_of").alias("_tried"), F.array_min(F.array(*(
         F.struct(F.abs(F.col(f"_{k}") - F.col("target")).alias("off"), F.lit(k).alias("k")) for k in range(OFFSETS))))["k"].alias("_k"))
     chosen = ranked.join(best, F.col("source").eqNullSafe(F.col("_tried")))
-    return chosen.select(F.col("id").alias(id_col), "size", "source_size", "target", _copies(offset(F.col("_k")), most).alias("copies"))
+    return chosen.select("_row", F.col("id").alias(id_col), "size", "source_size", "target", _copies(offset(F.col("_k")), most).alias("copies"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``docs`` with each row as often as the mix takes its document."""
-    taken = sample_sources(docs, id_col, text_col, source_col).where("copies > 0").select(F.col(id_col).alias("_taken"), "copies")
-    # Rows that repeat an id are alike, so their copies are dealt in the order in which they come.
-    taken = taken.groupBy("_taken").agg((F.sum("copies") / F.count(F.lit(1))).alias("_mean"))
-    times = F.explode(F.array_repeat(F.lit(0), F.round("_mean").cast("int"))).alias("_copy")
-    return docs.join(taken, F.col(id_col) == F.col("_taken")).select(*(docs[c] for c in docs.columns), times).drop("_copy")
+    """``docs`` with each row as often as the mix takes its document, also rows with a null id or one that others have, too."""
+    # Written once, so that the row numbers stay the same in both reads.
+    rows = written(docs.withColumn("_mixed", F.monotonically_increasing_id()), "numbered")
+    taken = _sampled(rows, F.col("_mixed"), id_col, text_col, source_col).where("copies > 0").select("_row", "copies")
+    times = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")
+    return rows.join(taken, F.col("_mixed") == F.col("_row")).select(*(rows[c] for c in docs.columns), times).drop("_copy")

@@ -109,6 +109,18 @@ def test_mix_comes_near_its_targets(spark, none):
     assert mixture.sample_sources(none).count() == 0
 
 
+def test_mix_takes_rows_with_null_and_repeated_ids(spark):
+    # In each source, most words are in rows with a null id or with one that all of them have.
+    rows = [((None, 5)[k % 2] if k % 10 else k, " ".join(["w"] * (1 + k % 37)), ("a", "b")[k % 7 % 2], k) for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n long").repartition(5)
+    targets = {r.source_size: r.target for r in mixture.sample_sources(docs).collect()}
+    mixed = mixture.mix(docs).collect()
+    for source in "ab":
+        target = targets[sum(1 + r[3] % 37 for r in rows if r[2] == source)]
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == source) - target) < 0.02 * target
+    assert set(map(tuple, mixed)) <= set(rows) and {r.doc_id for r in mixed} >= {None, 5}
+
+
 def test_token_counts_equal_the_library(docs, none, monkeypatch):
     import sentencepiece
 
