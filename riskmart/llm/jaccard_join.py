@@ -27,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.llm import hashing, worker
@@ -48,10 +48,10 @@ MIN_PARTS = 16
 _WORDS = hashing.separators_to_zero(b" \t\n\r\x0b\x0c")
 
 
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _texts(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
     """Ids and texts as bytes, each text with a line end at its end."""
     return docs.select(F.col(id_col).cast("long").alias("id"),
-                       F.concat(F.coalesce(F.col(text_col), F.lit("")), F.lit("\n")).cast("binary").alias("text"))
+                       F.concat(F.coalesce(F.col(text_col), F.lit("")), F.lit("\n")).cast("binary").alias("text"), *others)
 
 
 def shingle_sets(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
@@ -104,8 +104,8 @@ def _describe(length: int) -> Callable:
         worker.release()
         for batch in batches:
             found = [(len(s), _fingerprint(s) if len(s) else None) for s in shingle_sets(batch, length)]
-            yield pa.record_batch([batch.column("id"), pa.array([x[0] for x in found], pa.int64()),
-                                   pa.array([x[1] for x in found], pa.int64())], ["id", "n", "set_id"])
+            yield pa.record_batch([batch.column("id"), batch.column("row"), pa.array([x[0] for x in found], pa.int64()),
+                                   pa.array([x[1] for x in found], pa.int64())], ["id", "row", "n", "set_id"])
     return run
 
 
@@ -313,9 +313,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Repeated texts link; ``component_id`` is the smallest id that links reach. Rows with a null
     id are described but in no component. Rows that repeat an id each get a row. Other columns are ignored.
     """
+    return _grouped(docs, id_col, text_col, length, percent).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("kept.id", "id").alias("component_id"))
+
+
+def _text_key(text: Column) -> Column:
+    """Tells apart the texts of rows that repeat an id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, length: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """(id, row, n, kept) for every row: the key of its text, its number of shingles, and the least (id, row) of its component."""
     spark: SparkSession = ready(docs.sparkSession)
     texts = _texts(docs, id_col, text_col)
-    described = written(texts.mapInArrow(_describe(length), "id long, n long, set_id long"), "shingle-sets")
+    keyed = _texts(docs.withColumn("row", _text_key(F.col(text_col))), id_col, text_col, "row")
+    described = written(keyed.mapInArrow(_describe(length), "id long, row long, n long, set_id long"), "shingle-sets")
     shared = (texts.mapInArrow(_by_document(length, _parts(described)), "part int, keys binary, places binary, ids binary")
               .groupBy("part").applyInArrow(_count_shared, "id long, n long").groupBy("id").agg(F.sum("n").alias("shared")))
     able = described.join(shared, "id").where(100 * F.col("shared") >= percent * F.col("n"))
@@ -326,24 +338,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                              "part int, keys binary, sets binary, sizes binary")
     clusters = connected_components(index.groupBy("part").applyInArrow(_cluster(percent), "a long, b long"), "a", "b")
     sets = described.where("set_id is not null and id is not null").groupBy("set_id").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"))
-    members = written(sets.join(clusters.withColumnsRenamed({"node": "set_id", "component": "cluster"}), "set_id"), "clusters")
+        F.min(F.struct("id", "row")).alias("first"), F.first("n").alias("n")).select("set_id", "first.id", "n", "first")
+    members = written(sets.drop("first").join(clusters.withColumnsRenamed({"node": "set_id", "component": "cluster"}), "set_id"), "clusters")
     tiles = written(_tiled(members, percent), "tiles")
     needed = texts.join(broadcast_if_small(members.select("id")), "id", "left_semi")
     links = (needed.mapInArrow(_as_bytes(length), "id long, set_id long, shingles binary").join(tiles, ["id", "set_id"])
              .select("cluster", "tile", "side", "set_id", "shingles")
              .groupBy("cluster", "tile").applyInArrow(_compare(percent), "a long, b long"))
     joined = connected_components(links, "a", "b").withColumnsRenamed({"node": "set_id", "component": "_root"})
-    roots = sets.select("set_id", "id").join(joined, "set_id", "left").withColumn("_root", F.coalesce("_root", "set_id"))
-    least = roots.groupBy("_root").agg(F.min("id").alias("component_id"))
-    named = roots.join(least, "_root").select("set_id", "component_id")
-    return (described.join(named, "set_id", "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component_id", "id").alias("component_id")))
+    roots = sets.select("set_id", "first").join(joined, "set_id", "left").withColumn("_root", F.coalesce("_root", "set_id"))
+    least = roots.groupBy("_root").agg(F.min("first").alias("kept"))
+    named = roots.join(least, "_root").select("set_id", "kept")
+    return described.join(named, "set_id", "left").select("id", "row", "n", "kept")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that link, directly or through others, with one of a smaller id."""
-    found = near_duplicates(docs, id_col, text_col)
-    dropped = written(found.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_dropped")), "repeats")
-    return docs.join(broadcast_if_small(dropped), F.col(id_col) == F.col("_dropped"), "left_anti")
+    """``docs`` with one row of each group that links, directly or through others: one with the smallest id.
+
+    Of rows that repeat an id and a text, one stays; other texts under the same id are judged on their own. Rows with a null id stay.
+    """
+    found = written(_grouped(docs, id_col, text_col).where("id is not null").select(
+        "id", "row", (F.struct("id", "row") != F.col("kept")).alias("linked")), "groups")
+    same = (F.col(id_col) == F.col("_id")) & (_text_key(F.col(text_col)) == F.col("_row"))
+    dropped = found.where("linked").select(F.col("id").alias("_id"), F.col("row").alias("_row"))
+    docs = docs.join(broadcast_if_small(dropped), same, "left_anti")
+    repeated = written(found.where("linked is null or not linked").groupBy(F.col("id").alias("_id"), F.col("row").alias("_row"))
+                       .count().where("count > 1").drop("count"), "repeats")
+    if repeated.isEmpty():
+        return docs
+    repeated = broadcast_if_small(repeated)
+    return docs.join(repeated, same, "left_anti").union(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))

@@ -69,6 +69,14 @@ def test_jaccard_join_equals_all_pairs(docs, none):
     assert {r.doc_id for r in jaccard_join.keep_one_of_each(docs).collect()} == set(least.values())
 
 
+def test_one_row_of_repeated_rows_stays(spark):
+    one, other = " ".join(BASE), " ".join(words(4, 60))
+    rows = [(1, one, "a")] * 5 + [(2, one, "a"), (2, other, "b"), (3, "", "c"), (3, "", "c"), (None, "no id", "d"), (7, " ".join(words(5, 60)), "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    got = sorted(jaccard_join.keep_one_of_each(docs).collect(), key=str)
+    assert got == sorted({r for r in docs.collect() if (r.doc_id, r.text) != (2, one)}, key=str)
+
+
 def test_tiles_of_a_split_cluster_give_the_same_groups(docs, monkeypatch):
     whole = {tuple(r) for r in jaccard_join.near_duplicates(docs).collect()}
     monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 100)
