@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm import cover_tree, decontaminate, jaccard_join, line_dedup, mixture, quality, substring_dedup, token_counts, token_store
+from riskmart.llm import (alignment, centroids, cover_tree, decontaminate, jaccard_join, line_dedup, mixture, packing, quality,
+                          substring_dedup, token_counts, token_store)
 from riskmart.session import fresh_dir
 from riskmart.sources.tables import read_table
 
@@ -68,3 +69,23 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every vector with its links of the same label and the first vector of its near-duplicate group."""
     return cover_tree.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces with their places in sequences of up to 1,024 tokens."""
+    pieces = packing.cut_documents(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return (pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").join(packing.best_fit(pieces), "item")
+            .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the groups and links of its tokens under two vocabularies."""
+    aligned = alignment.align_tokens(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return alignment.score_links(aligned, alignment.pair_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable vector with the nearest of eight centroids and how close the clusters are."""
+    found = centroids.with_totals(*centroids.cluster_vectors(read_table(spark, root, "embeddings")))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -13,7 +13,6 @@ from __future__ import annotations
 import binascii
 import os
 import re
-import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmart.llm import worker
+from riskmart.llm.byte_pairs import BYTE_SIGNS
 from riskmart.llm.hashing import slices
 from riskmart.llm.staging import ready
 
@@ -31,9 +31,9 @@ END_ID = 2
 BLOCK_IDS = 1 << 16
 #: A row ends with the document in which it reaches this many ids.
 ROW_IDS = 1 << 19
-#: Words whose ids a worker keeps, and the longest of them.
-MAX_WORDS = 200_000
-WORD_BYTES = 48
+#: Words whose ids a worker keeps, and the longest of them. Others are encoded each time.
+MAX_WORDS = 1_000_000
+WORD_CHARS = 48
 PLANES = 4
 
 
@@ -56,51 +56,38 @@ def unpack(index: list[int], data: bytes) -> np.ndarray:
 class WordIds(dict):
     """Ids, as bytes, of each word that was encoded so far.
 
-    For tokenizers that ignore case and white space and encode letters, and signs between
-    them, on their own.
+    For tokenizers that ignore case and white space and part a text by the rule in ``_WORD``.
     """
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def __missing__(self, word: str) -> bytes:
+        """The model alone encodes a word, with its bytes as the vocabulary writes them."""
+        found = np.array([t.id for t in self.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))], "<u4").tobytes()
+        if len(self) < MAX_WORDS and len(word) <= WORD_CHARS:
+            self[word] = found
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [_words(t) for t in texts]
-        new = list({word for words in split for word in words if word not in self})
-        if len(self) + len(new) > MAX_WORDS:
-            self.clear()
-            new = list({word for words in split for word in words})
-        # A lower-case ASCII word is its own normal form, and the model alone encodes it. What the
-        # whole tokenizer returns for a word is large, so it gets few words at a time.
-        tokenize, other = self.tokenizer.model.tokenize, []
-        for word in new:
-            if word.isalpha() and word.islower():
-                self[word] = np.array([t.id for t in tokenize(word.decode())], "<u4").tobytes()
-            else:
-                other.append(word)
-        for lo in range(0, len(other), 1000):
-            part = other[lo:lo + 1000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        out = [b"".join(map(self.__getitem__, words)) for words in split]
-        for word in other:
-            if len(word) > WORD_BYTES:
-                del self[word]
-        return out
-
-
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-_PLAIN = string.ascii_letters.encode() + string.digits.encode() + b" \n.," + bytes(range(128, 256))
-#: A comma or full stop that no other sign joins; any character beyond ASCII may be one.
-_ALONE = re.compile(rb"(?<![.,\x80-\xff])[.,](?![.,\x80-\xff])")
-
-
-def _words(text: bytes) -> list[bytes]:
-    """Cut a text where its tokens end in any case: at spaces and line feeds and, without other ASCII signs, around lone commas and full stops."""
-    if not text.translate(None, _PLAIN):
-        text = _ALONE.sub(rb" \g<0> ", text.translate(_LOWER))
-    return text.replace(b"\n", b" ").split(b" ")
+        return [b"".join(map(self.__getitem__, _WORD.findall(text.lower()))) if _is_plain(text) else self._whole(text) for text in texts]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+#: Endings after an apostrophe, runs of letters, single digits, and runs of other signs.
+_NUMBERS = "\\d²³¹¼½¾"
+_WORD = re.compile(rf"'(?:[stmd]|re|ve|ll)|[^\W_{_NUMBERS}]+|[{_NUMBERS}]|(?:[^\s\w]|_)+")
+#: Characters that tokenizers normalise in their own way, or that may be missing from Python's tables.
+_OTHER = re.compile("[^\x00-\x1b -~¡-įı-ɏ‐-‧‰-⁞€]")
+
+
+def _is_plain(text: str) -> bool:
+    """Whether ``_WORD`` parts the text as a tokenizer does: without rare characters and special tokens."""
+    return "<|" not in text and not _OTHER.search(text)
 
 
 def _word_ids(model) -> WordIds:
@@ -158,8 +145,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, id_col: str =
     model = spark.sparkContext.broadcast((hash(data), data))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
-    (ordered.select("id", F.col("text").cast("binary").alias("text"))
-     .mapInArrow(_write_rows(model, end_id), _SCHEMA).write.option("compression", "none").parquet(path))
+    (ordered.mapInArrow(_write_rows(model, end_id), _SCHEMA).write.option("compression", "none").parquet(path))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -160,9 +160,10 @@ def test_signs_beyond_ascii_keep_their_ids_beside_commas_and_full_stops():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = ["“ja”, sagte er.", "warte…, gut", "price 5€.", "«non», dit-il", "été, déjà.", "漢字。, a.", "plain, text. 3,5 or 4.", "a , b . c"]
+    texts = ["“ja”, sagte er.", "warte…, gut", "price 5€.", "«non», dit-il", "été, déjà.", "漢字。, a.", "plain, text. 3,5 or 4.", "a , b . c",
+             "It's I'LL 'tis", "x²+¾ _a_", "ŉ İ ß", "a\x1cb", "<|endoftext|>x", "x" * 100]
     want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert token_store.WordIds(library).encode([t.encode() for t in texts]) == want
+    assert token_store.WordIds(library).encode(texts) == want
 
 
 def test_packed_ids_come_back():
