@@ -20,41 +20,26 @@ def fact_with_demographics(fact: DataFrame, dim_demographics: DataFrame) -> Data
                     "math_score", "reading_score", "writing_score"))
 
 
-def performance_by_education(fact: DataFrame, dim_demographics: DataFrame) -> DataFrame:
-    """Per parental education level: students and mean overall score to two decimals.
-
-    Levels group on trimmed, case-insensitive text, labelled by the smallest
-    trimmed spelling. The mean is exact: integer sums, one half-up rounding.
-    The fact is first reduced per demographic_id with a numeric hash
-    aggregate (combined on the map side), so only one row per member meets
-    the dimension, and the text grouping runs on that small result.
-    """
-    total = F.col("math_score") + F.col("reading_score") + F.col("writing_score")
-    per_member = (fact.where(F.col("demographic_id").isNotNull())
-                  .groupBy("demographic_id")
-                  .agg(F.count(F.lit(1)).alias("rows"),
-                       F.sum(total.cast("long")).alias("score_sum"),
-                       F.count(total).alias("scored")))
-    dim = dim_demographics.select(
-        "demographic_id",
-        match_key("parental_education").alias("level_key"),
-        trim_spaces("parental_education").alias("level_text"))
-    grouped = (per_member.join(dim, "demographic_id")
-               .groupBy("level_key")
-               .agg(F.min("level_text").alias("parental_education"),
-                    F.sum("rows").alias("total_students"),
-                    F.sum("score_sum").alias("score_sum"),
-                    F.sum("scored").alias("scored")))
-    return grouped.select(
-        "parental_education",
-        F.col("total_students").cast("long").alias("total_students"),
-        round_mean_of_three(F.col("score_sum"), F.col("scored")).alias("average_overall_score"))
+# Students and mean score by education level, as a query over a fact and its demographic members. Levels match on text without
+# outer spaces and case, and show their smallest spelling. The fact is first reduced to one row for each member. The
+# mean of three scores is rounded half up to two decimals in whole numbers, so that no binary fraction moves it.
+EDUCATION_REPORT = """
+    WITH members AS (
+        SELECT demographic_id, count(*) AS students, count(math_score + reading_score + writing_score) AS scored,
+               200 * sum(CAST(math_score + reading_score + writing_score AS BIGINT)) AS points
+        FROM {fact_student_scores} WHERE demographic_id IS NOT NULL GROUP BY demographic_id),
+    levels AS (
+        SELECT min(trim(parental_education)) AS parental_education, sum(students) AS total_students,
+               sum(points) + 3 * sum(scored) AS parts, 6 * sum(scored) AS whole
+        FROM members JOIN {dim_demographics} AS dim USING (demographic_id) GROUP BY lower(trim(parental_education)))
+    SELECT parental_education, total_students,
+           CASE WHEN whole > 0 THEN (parts - pmod(parts, whole)) DIV whole / 100D END AS average_overall_score
+    FROM levels"""
 
 
-def publish_education_view(report: DataFrame, name: str = EDUCATION_VIEW) -> DataFrame:
-    """Expose the report under a view name for BI readers of this session."""
-    report.createOrReplaceTempView(name)
-    return report.sparkSession.table(name)
+def performance_by_education(fact: DataFrame, dim_demographics: DataFrame) -> DataFrame:
+    """Per parental education level: students and mean overall score to two decimals."""
+    return fact.sparkSession.sql(EDUCATION_REPORT, fact_student_scores=fact, dim_demographics=dim_demographics)
 
 
 def batch_lookup(fact: DataFrame, batch_id: str) -> DataFrame:

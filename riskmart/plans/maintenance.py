@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import ntz_literal, uuid_from
-from riskmart.operators import quality, reports
+from riskmart.operators import quality, reports, star
 from riskmart.operators.numbering import next_id, number_rows
 from riskmart.plans.warehouse import AuditFailed, LoadRecord, Warehouse
 from riskmart.schemas import DEMOGRAPHIC_FIELDS, FACT_COLUMNS, INTERVENTION_FIELDS
@@ -45,8 +45,8 @@ def merge_members(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def merge_duplicate_members(wh: Warehouse) -> LoadRecord:
     """Merge near-duplicate members and publish dimensions and fact together."""
-    merged = merge_members(wh.tables())
-    return wh.publish(merged, None, info={"job": "merge_duplicate_members"})
+    tables = wh.tables()
+    return wh.publish(tables, merge_members(tables), None, info={"job": "merge_duplicate_members"})
 
 
 def backfill_lineage(fact: DataFrame, migration_time: dt.datetime) -> DataFrame:
@@ -69,14 +69,15 @@ def migrate_lineage(wh: Warehouse, migration_time: dt.datetime) -> LoadRecord:
     Rerunning on the migrated warehouse finds nothing to merge or fill and
     returns the same rows.
     """
-    merged = merge_members(wh.tables())
+    tables = wh.tables()
+    merged = merge_members(tables)
     merged["fact_student_scores"] = backfill_lineage(merged["fact_student_scores"], migration_time)
-    natural = quality.check_unique({**wh.tables(), **merged}).where(F.col("table_name").startswith("dim_")
+    natural = quality.check_unique({**tables, **merged}).where(F.col("table_name").startswith("dim_")
                                                                       & F.col("key_name").contains(","))
     bad = natural.where(F.col("excess_rows") > 0).collect()
     if bad:
         raise AuditFailed(f"dimension keys still not unique: {[r.asDict() for r in bad]}")
-    return wh.publish(merged, None, info={"job": "migrate_lineage", "migration_time": migration_time.isoformat()})
+    return wh.publish(tables, merged, None, info={"job": "migrate_lineage", "migration_time": migration_time.isoformat()})
 
 
 def identify_at_risk_students(wh: Warehouse, log_time: dt.datetime) -> DataFrame:
@@ -91,13 +92,15 @@ def identify_at_risk_students(wh: Warehouse, log_time: dt.datetime) -> DataFrame
     candidates = reports.at_risk_candidates(tables["fact_student_scores"])
     numbered = number_rows(candidates, ["student_id"], "log_id", start=first)
     rows = reports.at_risk_log_rows(numbered, log_time.replace(tzinfo=None) if log_time.tzinfo else log_time)
-    record = wh.publish({}, None, appends={"at_risk_report": rows}, info={"job": "identify_at_risk_students"})
+    record = wh.publish(tables, {}, None, appends={"at_risk_report": rows}, info={"job": "identify_at_risk_students"})
     segment = record.tables["at_risk_report"][-1]
     return wh.spark.read.parquet(segment).select("log_id", "log_date", "student_id", "math_score",
                                                   "reading_score", "intervention_needed")
 
 
-def publish_dimension(wh: Warehouse, name: str, grown: DataFrame) -> DataFrame:
-    """Publish a grown dimension as a new version and return it read back."""
-    record = wh.publish({name: grown}, None, info={"job": f"upsert_{name}"})
+def upsert_members(wh: Warehouse, name: str, staged: DataFrame, id_col: str, fields) -> DataFrame:
+    """Add the staged rows' new members to a dimension, publish it as a new version and return it read back."""
+    tables = wh.tables()
+    grown = star.upsert_dimension(tables[name], staged, id_col, fields)
+    record = wh.publish(tables, {name: grown}, None, info={"job": f"upsert_{name}"})
     return wh.table(name, record.tables)

@@ -262,8 +262,7 @@ def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
 def performance_by_education(spark: SparkSession, root: str) -> DataFrame:
     """The reporting view: students and exact mean overall score per parental education level."""
     w = _warehouse(spark, root)
-    report = reports.performance_by_education(w["fact_student_scores"], w["dim_demographics"])
-    return reports.publish_education_view(report)
+    return reports.performance_by_education(w["fact_student_scores"], w["dim_demographics"])
 
 
 def performance_by_intervention(spark: SparkSession, root: str) -> DataFrame:
@@ -389,17 +388,13 @@ def _fresh_warehouse(spark: SparkSession, root: str, purpose: str) -> tuple[Lake
 def dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The demographic dimension grown by new members, published as a new version."""
     _, wh = _fresh_warehouse(spark, root, "dimension_upsert")
-    grown = star.upsert_dimension(wh.table("dim_demographics"), _clean(spark, root), "demographic_id",
-                                  DEMOGRAPHIC_FIELDS)
-    return maintenance.publish_dimension(wh, "dim_demographics", grown)
+    return maintenance.upsert_members(wh, "dim_demographics", _clean(spark, root), "demographic_id", DEMOGRAPHIC_FIELDS)
 
 
 def intervention_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The intervention dimension grown by new members, published as a new version."""
     _, wh = _fresh_warehouse(spark, root, "intervention_upsert")
-    grown = star.upsert_dimension(wh.table("dim_interventions"), _clean(spark, root), "intervention_id",
-                                  INTERVENTION_FIELDS)
-    return maintenance.publish_dimension(wh, "dim_interventions", grown)
+    return maintenance.upsert_members(wh, "dim_interventions", _clean(spark, root), "intervention_id", INTERVENTION_FIELDS)
 
 
 def resolve_star_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -431,8 +426,9 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
     ctx = _context(spark, root)
     lk, wh = _fresh_warehouse(spark, root, "load_star_schema")
     scored = M.score_rows(ctx.model, _clean(spark, root)).drop("probability").checkpoint(eager=True)
-    demo, intv, fact = refresh.load_star_schema(wh.tables(), scored, ctx.batch_id, ctx.load_time, ctx.model_version)
-    wh.publish({"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
+    tables = wh.tables()
+    demo, intv, fact = refresh.load_star_schema(tables, scored, ctx.batch_id, ctx.load_time, ctx.model_version)
+    wh.publish(tables, {"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
                ctx.batch_id, expected_fact_rows=scored.count(), clean_tables=("fact_student_scores",))
     return refresh.current_fact(wh)
 

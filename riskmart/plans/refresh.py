@@ -30,7 +30,11 @@ from riskmart.schemas import CATEGORY_FIELDS, DEMOGRAPHIC_FIELDS, FACT_COLUMNS,
 
 
 class NoAcceptedLanding(RuntimeError):
-    """No landing of the run passed validation; nothing is published."""
+    """No landing of the run passed validation; nothing is published. ``status`` holds the judged landings."""
+
+    def __init__(self, message: str, status: DataFrame):
+        super().__init__(message)
+        self.status = status
 
 
 @dataclass
@@ -118,7 +122,7 @@ def stage_batch(spark: SparkSession, lk: Lake, landed_files: DataFrame, score_re
     clean = bronze.clean_rows(lines, status)
     if clean.isEmpty():
         record_run_metrics(lk, ctx.batch_id, run_metrics(status, clean.withColumn("predicted_risk", F.lit(0))))
-        raise NoAcceptedLanding(f"batch {ctx.batch_id}: no landing was accepted")
+        raise NoAcceptedLanding(f"batch {ctx.batch_id}: no landing was accepted", status)
     scored = score_rows(ctx.model, clean).drop("probability")
     silver = lake.write_silver(scored.drop("landed_at"), lk.silver, ctx.run_time, ctx.batch_id)
     landed = status.select("landing_id", "landed_at")
@@ -165,26 +169,33 @@ def medallion_refresh(spark: SparkSession, lk: Lake, base_dir: str, landed_files
     for rec in wh.records():
         if rec.batch_id == ctx.batch_id:
             return rec
+    tables = wh.tables()
     if skip_processed:
         done = processed_landings(wh)
         if done is not None:
             landed_files = landed_files.join(done, "landing_id", "left_anti")
             score_records = score_records.join(done, "landing_id", "left_anti")
-    status, staged, _ = stage_batch(spark, lk, landed_files, score_records, ctx)
+    try:
+        status, staged, _ = stage_batch(spark, lk, landed_files, score_records, ctx)
+    except NoAcceptedLanding as rejected:
+        if skip_processed:  # so that later runs don't judge these landings again
+            wh.publish(tables, {}, None, extras={"processed": _processed(rejected.status, ctx)}, info={"run_batch": ctx.batch_id})
+        raise
     staged = lake.register_staging(staged)
     staged_rows = staged.count()
-    if staged_rows == 0:
-        raise NoAcceptedLanding(f"batch {ctx.batch_id}: no landing was accepted")
-    demo, intv, fact = load_star_schema(wh.tables(), staged, ctx.batch_id, ctx.load_time, ctx.model_version)
+    demo, intv, fact = load_star_schema(tables, staged, ctx.batch_id, ctx.load_time, ctx.model_version)
     metrics_path = record_run_metrics(lk, ctx.batch_id, run_metrics(status, staged))
-    processed = status.select("landing_id", "accepted", F.lit(ctx.batch_id).alias("batch_id"))
     return wh.publish(
-        {"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
+        tables, {"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
         ctx.batch_id, expected_fact_rows=staged_rows, clean_tables=("fact_student_scores",),
-        extras={"run_metrics": spark.read.parquet(metrics_path), "processed": processed},
+        extras={"run_metrics": spark.read.parquet(metrics_path), "processed": _processed(status, ctx)},
         info={"run_time": ctx.run_time.isoformat(), "model_version": ctx.model_version, "staged_rows": staged_rows})
 
 
+def _processed(status: DataFrame, ctx: RunContext) -> DataFrame:
+    return status.select("landing_id", "accepted", F.lit(ctx.batch_id).alias("batch_id"))
+
+
 def landing_batch_id(run_batch: str) -> F.Column:
     """Per-landing batch id of a landing-by-landing run, derived from the run's id."""
     return uuid_from(F.lit(run_batch), F.col("landing_id"))
@@ -228,6 +239,7 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
     Returns one row per landing of the ledger.
     """
     wh = lk.warehouse(spark, base_dir)
+    tables = wh.tables()
     done = processed_landings(wh)
     if done is not None:
         landed_files = landed_files.join(done, "landing_id", "left_anti")
@@ -254,7 +266,7 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
      .select(*lake.SILVER_COLUMNS, F.lit(ctx.run_date).alias("dt"), "batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt", "batch_id").parquet(lk.silver))
-    tables = wh.tables()
+    record_run_metrics(lk, ctx.batch_id, run_metrics(status, scored))
     new_demo = _members_in_sequence(scored, tables["dim_demographics"], "demographic_id", DEMOGRAPHIC_FIELDS)
     new_intv = _members_in_sequence(scored, tables["dim_interventions"], "intervention_id", INTERVENTION_FIELDS)
     demo = tables["dim_demographics"].unionByName(new_demo.select(*tables["dim_demographics"].columns))
@@ -280,14 +292,14 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
     if last is None:
         # Every landing was rejected: no table changes, but the ledger is recorded so
         # a rerun does not judge these landings again.
-        wh.publish({}, None, extras={"landing_log": ledger, "processed": processed}, info=info)
+        wh.publish(tables, {}, None, extras={"landing_log": ledger, "processed": processed}, info=info)
     else:
         last_rows = scored.where(F.col("seq") == last)
         last_batch = ledger.where(F.col("seq") == last).first()["batch_id"]
         numbered = star.surrogate_row_ids(last_rows)
         fact = star.fact_rows(star.resolve_keys(numbered, demo, intv), last_batch, ctx.load_time,
                               ctx.model_version)
-        wh.publish({"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
+        wh.publish(tables, {"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
                    last_batch, expected_fact_rows=last_rows.count(), clean_tables=("fact_student_scores",),
                    extras={"landing_log": ledger, "processed": processed}, info=info)
     return _ledger(wh).select("landing_id", "seq", "status", "fact_rows", "new_demographics", "new_interventions")

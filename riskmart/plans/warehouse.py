@@ -2,13 +2,16 @@
 
 Each load writes full versions of the tables it changes under
 ``<root>/gold/<table>/<load_id>``, reads them back, audits them, and only
-then commits a load record ``<root>/_loads/<seq>``: one folder written
+then commits a load record ``<root>/_loads/<seq>/record.json``: a file written
 under a temporary name and renamed into place, so the commit is a single
-atomic rename. Readers resolve the highest committed sequence once and read
+atomic rename. Every publish names the snapshot of tables that it was built on, and
+fails if another load was committed since, so no writer overwrites another's work. Readers resolve the highest committed sequence once and read
 the table versions it names; until a load commits, readers stay on the
 previous load, and a failed or stopped load leaves nothing visible.
 Tables a load does not change keep the version named by the previous
 record; tables never loaded are the given base tables.
+
+Catalog views can follow the warehouse (``follow``): each publish points them at the new load.
 """
 
 from __future__ import annotations
@@ -45,13 +48,22 @@ class LoadConflict(RuntimeError):
     """Another writer published a load since this job read the warehouse."""
 
 
+class Snapshot(dict):
+    """The tables of one committed load by name, with that load's number and the paths of the tables."""
+
+    def __init__(self, seq: int, paths: dict[str, list[str]], tables: dict[str, DataFrame]):
+        super().__init__(tables)
+        self.seq = seq
+        self.paths = paths
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base_dir: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
         self.loads_dir = f"{self.root}/_loads"
-        self.started_from: int | None = None
+        self.views_dir = f"{self.root}/_views"
 
     # ---- reading -------------------------------------------------------
     def records(self) -> list[LoadRecord]:
@@ -59,8 +71,9 @@ class Warehouse:
         for name in fs.list_children(self.spark, self.loads_dir):
             if name.startswith("_") or name.startswith("."):
                 continue
-            text = fs.read_text(self.spark, f"{self.loads_dir}/{name}/record.json")
-            if not text:  # another writer has created the record but not yet written it
+            path = f"{self.loads_dir}/{name}/record.json"
+            text = fs.read_text(self.spark, path) if fs.exists(self.spark, path) else ""
+            if not text:  # a writer stopped before it committed
                 continue
             d = json.loads(text)
             out.append(LoadRecord(d["seq"], d["load_id"], d.get("batch_id"), d["tables"],
@@ -71,9 +84,9 @@ class Warehouse:
         recs = self.records()
         return recs[-1] if recs else None
 
-    def table_paths(self) -> dict[str, list[str]]:
-        """Per table, the Parquet paths that together form its current version."""
-        cur = self.current()
+    def table_paths(self, record: LoadRecord | None = None) -> dict[str, list[str]]:
+        """Per table, the Parquet paths that together form its version in a load, by default the current one."""
+        cur = record or self.current()
         return {name: list((cur.tables.get(name) if cur else None) or [table_path(self.base_dir, name)])
                 for name in WAREHOUSE_TABLES}
 
@@ -87,29 +100,54 @@ class Warehouse:
         return stored.select(*[(F.col(f.name) if f.name in stored.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                                for f in schema.fields])
 
-    def tables(self) -> dict[str, DataFrame]:
-        """A consistent snapshot: all tables of one committed load.
+    def tables(self) -> Snapshot:
+        """A consistent snapshot: all tables of one committed load."""
+        last = self.current()
+        paths = self.table_paths(last)
+        return Snapshot(last.seq if last else 0, paths, {name: self.table(name, paths) for name in WAREHOUSE_TABLES})
 
-        A later publish through this object builds on that load, and fails if another one came in between.
-        """
-        self.started_from = self._last_seq()
-        return self._tables()
+    def create_empty(self) -> LoadRecord:
+        """Publish all tables without rows, as the first load of a new warehouse."""
+        return self.publish(self.tables(), {name: self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+                                            for name in WAREHOUSE_TABLES}, None, info={"job": "create_empty"})
 
-    def _last_seq(self) -> int:
-        last = self.current()
-        return last.seq if last else 0
+    # ---- views -----------------------------------------------------------
+    def follow(self, view: str, statement: str) -> None:
+        """Define a catalog view over the current load, and again over each load published from now on.
+
+        ``statement`` is a query with table names in braces. It is kept with the warehouse, so publishes of other jobs
+        move the view as well. A job that stops between its commit and that step leaves the view on the previous load until
+        the next publish or ``point_views``.
+        """
+        path = f"{self.views_dir}/{view}.sql"
+        if not fs.create_text(self.spark, path, statement) and fs.read_text(self.spark, path) != statement:
+            raise ValueError(f"view {view} is defined otherwise in this warehouse")
+        self.point_views()
 
-    def _tables(self) -> dict[str, DataFrame]:
+    def point_views(self) -> None:
+        """Point every followed view at the current load."""
         paths = self.table_paths()
-        return {name: self.table(name, paths) for name in WAREHOUSE_TABLES}
+        sources = {name: self._source(name, paths[name]) for name in WAREHOUSE_TABLES}
+        for name in fs.list_children(self.spark, self.views_dir):
+            if name.endswith(".sql") and not name.startswith((".", "_")):
+                statement = fs.read_text(self.spark, f"{self.views_dir}/{name}").format(**sources)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name.removesuffix('.sql')} AS {statement}")
+
+    def _source(self, name: str, paths: list[str]) -> str:
+        """A table's files as the source of a query."""
+        if paths == [table_path(self.base_dir, name)] and not fs.exists(self.spark, paths[0]):
+            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in WAREHOUSE_SCHEMAS[name].fields)
+            return f"(SELECT {columns} WHERE false)"
+        return "(" + " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths) + ")"
 
     # ---- publishing ----------------------------------------------------
-    def publish(self, changes: dict[str, DataFrame], batch_id: str | None, *,
+    def publish(self, based_on: Snapshot, changes: dict[str, DataFrame], batch_id: str | None, *,
                 appends: dict[str, DataFrame] | None = None,
                 expected_fact_rows: int | None = None, extras: dict[str, DataFrame] | None = None,
                 info: dict | None = None, clean_tables: tuple[str, ...] = ()) -> LoadRecord:
         """Write, audit, then atomically commit a new load; raise AuditFailed to publish nothing.
 
+        ``based_on`` is the snapshot that the changes were computed from; LoadConflict tells that it is no longer current.
         ``changes`` replace whole tables; ``appends`` add a segment to an
         append-only table (the at-risk log) without rewriting earlier rows.
         Every check on a table in ``clean_tables`` (a freshly built fact)
@@ -117,12 +155,12 @@ class Warehouse:
         violations, since rows it did not write are not its to fix.
         """
         appends = appends or {}
-        started = self._last_seq() if self.started_from is None else self.started_from
-        if self._last_seq() != started:
-            raise LoadConflict(f"load {started + 1} was committed after this job read the warehouse")
-        before, seq = self._tables(), started + 1
+        self._require_current(based_on)
+        # A number whose record was never finished stays unused.
+        taken = [int(name) for name in fs.list_children(self.spark, self.loads_dir) if name.isdigit()]
+        seq = max([based_on.seq, *taken]) + 1
         load_id = f"{seq:010d}-{uuid.uuid4().hex[:8]}"
-        current_paths = self.table_paths()
+        current_paths = based_on.paths
         written: dict[str, list[str]] = {}
         for name, df in list(changes.items()) + list(appends.items()):
             path = f"{self.root}/gold/{name}/{load_id}"
@@ -135,17 +173,23 @@ class Warehouse:
             extra_paths[name] = path
         after_paths = {**current_paths, **written}
         after = {name: self.table(name, after_paths) for name in WAREHOUSE_TABLES}
-        self._audit(before, after, set(changes) | set(appends), set(clean_tables), expected_fact_rows)
+        self._audit(based_on, after, set(changes) | set(appends), set(clean_tables), expected_fact_rows)
         record = {"seq": seq, "load_id": load_id, "batch_id": batch_id,
                   "published_at": dt.datetime.now(dt.timezone.utc).isoformat(),
                   "tables": after_paths,
                   "extras": extra_paths, "info": info or {}}
+        self._require_current(based_on)
         # Only one writer can create the record of a load.
         if not fs.create_text(self.spark, f"{self.loads_dir}/{seq:010d}/record.json", json.dumps(record)):
             raise LoadConflict(f"load {seq} was committed by another writer")
-        self.started_from = seq
+        self.point_views()
         return LoadRecord(seq, load_id, batch_id, record["tables"], extra_paths, info or {})
 
+    def _require_current(self, based_on: Snapshot) -> None:
+        last = self.current()
+        if last and last.seq != based_on.seq:
+            raise LoadConflict(f"load {last.seq} was committed after this job read load {based_on.seq}")
+
     def _audit(self, before: dict[str, DataFrame], after: dict[str, DataFrame], changed: set[str],
                clean: set[str], expected_fact_rows: int | None) -> None:
         new = quality.warehouse_audit(after, only=changed).select(

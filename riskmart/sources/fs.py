@@ -7,6 +7,8 @@ Hadoop-compatible store, and lets a rerun detect work already done.
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -54,13 +56,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small text file; False if the path exists, so one of several writers succeeds."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        return False
+    """Create a small text file; False if the path exists, so one of several writers succeeds.
+
+    The text is written beside the path and renamed, so that a writer that stops halfway leaves no file there.
+    """
+    jvm, (fs, target) = spark.sparkContext._jvm, _fs_and_path(spark, path)
+    aside = f"{path.rsplit('/', 1)[0]}/_pending-{uuid.uuid4().hex}"
+    write_text(spark, aside, text)
+    source = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(aside))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
     try:
-        write_text(spark, path, text)
+        context.rename(source, fs.makeQualified(target), options)
     except Py4JJavaError as error:
+        fs.delete(source, False)
         if "AlreadyExists" in error.java_exception.getClass().getName():
             return False
         raise

@@ -77,9 +77,9 @@ def test_failed_audit_leaves_previous_load_visible(spark, sf0001, small_model):
     before = wh.table("fact_student_scores").count()
     bad = wh.table("fact_student_scores").withColumn("batch_id", F.lit("not-a-uuid"))
     with pytest.raises(AuditFailed):
-        wh.publish({"fact_student_scores": bad}, "not-a-uuid", clean_tables=("fact_student_scores",))
+        wh.publish(wh.tables(), {"fact_student_scores": bad}, "not-a-uuid", clean_tables=("fact_student_scores",))
     with pytest.raises(AuditFailed):
-        wh.publish({"fact_student_scores": wh.table("fact_student_scores")}, None,
+        wh.publish(wh.tables(), {"fact_student_scores": wh.table("fact_student_scores")}, None,
                    expected_fact_rows=before + 1, clean_tables=("fact_student_scores",))
     assert wh.current().seq == record.seq
     assert wh.table("fact_student_scores").count() == before
@@ -198,12 +198,12 @@ def test_silver_rerun_replaces_only_its_batch(spark, sf0001, small_model):
 def test_second_of_two_overlapping_publishes_fails(spark, sf0001):
     root = fresh_dir(spark, "two-writers")
     one, two = Warehouse(spark, root, sf0001), Warehouse(spark, root, sf0001)
-    new = lambda wh, id_: wh.tables()["dim_interventions"].unionAll(
+    new = lambda tables, id_: tables["dim_interventions"].unionAll(
         spark.createDataFrame([(id_, f"lunch {id_}", "none")], "i long, l string, t string"))
-    changed_one, changed_two = new(one, 9001), new(two, 9002)
-    one.publish({"dim_interventions": changed_one}, None)
+    seen_one, seen_two = one.tables(), two.tables()
+    one.publish(seen_one, {"dim_interventions": new(seen_one, 9001)}, None)
     with pytest.raises(LoadConflict):
-        two.publish({"dim_interventions": changed_two}, None)
+        two.publish(seen_two, {"dim_interventions": new(seen_two, 9002)}, None)
     assert {r[0] for r in Warehouse(spark, root, sf0001).table("dim_interventions").collect()} & {9001, 9002} == {9001}
 
 
