@@ -3,8 +3,9 @@
 A landed line is identified by (landing_id, line_no); a line stored twice is
 one line. Every per-landing figure is a grouped aggregate, so Spark combines
 partial counts on the map side and a landing holding a third of all lines
-never lands in one task. Only the line deduplication shuffles full rows, and
-it hashes on (landing_id, line_no), which spreads a large landing evenly.
+never lands in one task. Landings are judged on a few flags for each line; only
+lines that a job keeps are shuffled whole, to drop repeats, and they are hashed on all their fields, which
+spreads a large landing evenly.
 """
 
 from __future__ import annotations
@@ -36,15 +37,15 @@ def distinct_lines(score_records: DataFrame) -> DataFrame:
     return score_records.select(*LINE_KEY, *CATEGORY_FIELDS, *SCORE_FIELDS, "overflow").distinct()
 
 
-def parse_fields(lines: DataFrame) -> DataFrame:
+def parse_fields(lines: DataFrame, *keep: str) -> DataFrame:
     """Null tokens become nulls, scores become doubles; text is otherwise unchanged.
 
-    Keeps ``overflow`` (text beyond the eighth field) for the width checks.
+    Keeps ``overflow`` (text beyond the eighth field) for the width checks, and the columns named by ``keep``.
     """
     cats = [null_if_token(c).alias(c) for c in CATEGORY_FIELDS]
     scores = [parse_score(c).alias(c) for c in SCORE_FIELDS]
     non_numeric = any_of([score_non_numeric(c) for c in SCORE_FIELDS]).alias("non_numeric")
-    return lines.select(*LINE_KEY, *cats, *scores, non_numeric, "overflow")
+    return lines.select(*LINE_KEY, *cats, *scores, non_numeric, "overflow", *keep)
 
 
 def parsed_lines(score_records: DataFrame) -> DataFrame:
@@ -66,29 +67,41 @@ def _kept(df: DataFrame | None = None):
     return F.col("math_score").isNotNull() & F.col("reading_score").isNotNull() & F.col("writing_score").isNotNull()
 
 
-def landing_line_counts(lines: DataFrame) -> DataFrame:
-    """Per-landing counters over parsed distinct lines (one partial aggregate)."""
+def line_flags(lines: DataFrame, *keep: str) -> DataFrame:
+    """What the accept decision needs to know of each parsed line: a few flags instead of its texts."""
     kept = _kept()
     null_category = any_of([F.col(c).isNull() for c in CATEGORY_FIELDS])
     over_length = any_of([F.coalesce(F.length(trim_spaces(c)) > F.lit(n), F.lit(False))
                           for c, n in CATEGORY_MAX_LENGTH.items()])
-    any_null_score = ~kept
-    return lines.groupBy("landing_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("overflow").isNotNull()).alias("extra_field_lines"),
-        F.count_if(F.col("non_numeric")).alias("non_numeric_lines"),
-        F.count_if(kept & null_category).alias("null_category_lines"),
-        F.count_if(kept & over_length).alias("over_length_lines"),
-        F.count_if(kept).alias("kept_lines"),
-        F.count_if(any_null_score).alias("null_score_lines"),
-    )
+    return lines.select(*LINE_KEY, kept.alias("_kept"), F.col("overflow").isNotNull().alias("_extra"), F.col("non_numeric").alias("_odd"),
+                        (kept & null_category).alias("_null"), (kept & over_length).alias("_long"), *keep)
 
 
-COUNT_COLUMNS = ["lines", "extra_field_lines", "non_numeric_lines", "null_category_lines",
-                 "over_length_lines", "kept_lines", "null_score_lines"]
+def line_counters() -> list:
+    """Per-landing counters over the flags of distinct lines (one partial aggregate)."""
+    return [
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("_extra").alias("extra_field_lines"),
+        F.count_if("_odd").alias("non_numeric_lines"),
+        F.count_if("_null").alias("null_category_lines"),
+        F.count_if("_long").alias("over_length_lines"),
+        F.count_if("_kept").alias("kept_lines"),
+        F.count_if(~F.col("_kept")).alias("null_score_lines"),
+    ]
 
 
 def landing_status(landed_files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every landing judged by its distinct parsed lines."""
+    return judged(landed_files, line_flags(lines).groupBy("landing_id").agg(*line_counters()))
+
+
+def stored_status(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
+    """Every landing judged by its stored rows, of which only flags are shuffled to count a repeated line once."""
+    flags = line_flags(parse_fields(score_records)).distinct()
+    return judged(landed_files, flags.groupBy("landing_id").agg(*line_counters()))
+
+
+def judged(landed_files: DataFrame, counts: DataFrame) -> DataFrame:
     """Every landing with its header width, line counters and accept decision.
 
     A landing is accepted when its header names exactly eight fields, no line
@@ -97,11 +110,10 @@ def landing_status(landed_files: DataFrame, lines: DataFrame) -> DataFrame:
     has zero counts and is rejected. Carries ``file_name``, ``landed_at`` and
     ``exported_at`` for the jobs that need them.
     """
-    counts = landing_line_counts(lines)
     joined = (landed_files
               .select("landing_id", "file_name", "exported_at", "landed_at", "header_line")
               .join(counts, "landing_id", "left")
-              .fillna(0, subset=COUNT_COLUMNS)
+              .fillna(0, subset=[c for c in counts.columns if c != "landing_id"])
               .withColumn("header_fields", header_field_count()))
     width_ok = F.col("header_fields") == F.lit(BRONZE_WIDTH)
     parseable = width_ok & (F.col("extra_field_lines") == 0) & (F.col("non_numeric_lines") == 0)
@@ -123,7 +135,7 @@ def landing_status(landed_files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def validate_landings(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
     """Accept or reject every landed file, with the counts behind the decision."""
-    return decisions(landing_status(landed_files, parsed_lines(score_records)))
+    return decisions(stored_status(landed_files, score_records))
 
 
 def decisions(status: DataFrame) -> DataFrame:
@@ -152,13 +164,13 @@ def clean_rows(lines: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def clean_bronze(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
-    lines = parsed_lines(score_records)
-    return clean_rows(lines, landing_status(landed_files, lines))
+    """The same from stored rows. Only lines that stay are shuffled whole, to drop repeats."""
+    return clean_rows(parse_fields(score_records), stored_status(landed_files, score_records)).distinct()
 
 
 def column_count_guard(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
     """Landings whose header or lines are not exactly eight fields wide."""
-    status = landing_status(landed_files, parsed_lines(score_records))
+    status = stored_status(landed_files, score_records)
     return (status
             .where((F.col("header_fields") != BRONZE_WIDTH) | (F.col("extra_field_lines") > 0))
             .select("landing_id", "file_name", "header_fields", "extra_field_lines"))
@@ -181,8 +193,8 @@ def training_rows(lines: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def training_set(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
-    lines = parsed_lines(score_records)
-    return training_rows(lines, landing_status(landed_files, lines))
+    """The same from stored rows, each line once."""
+    return training_rows(parse_fields(score_records), stored_status(landed_files, score_records)).distinct()
 
 
 def check_score_range(score_records: DataFrame) -> DataFrame:
@@ -209,26 +221,38 @@ def bronze_quality_report(landed_files: DataFrame, score_records: DataFrame) ->
     """Profile of every landing: stored rows, repeats, null and odd scores, untrimmed text."""
     columns = [*LINE_KEY, *CATEGORY_FIELDS, *SCORE_FIELDS, "overflow"]
     copies = score_records.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    lines = parse_fields(copies).join(copies.select(*LINE_KEY, "copies"), LINE_KEY)
     fractional = sum(F.when(F.col(c).isNotNull() & (F.col(c) != F.floor(F.col(c))), 1).otherwise(0)
                      for c in SCORE_FIELDS)
     out_of_range = sum(F.when((F.col(c) < 0) | (F.col(c) > 100), 1).otherwise(0) for c in SCORE_FIELDS)
     untrimmed = sum(F.when(F.col(c).startswith(" ") | F.col(c).endswith(" "), 1).otherwise(0)
                     for c in CATEGORY_FIELDS)
-    profile = lines.groupBy("landing_id").agg(
+    lines = parse_fields(copies, "copies").withColumns({"_fractional": fractional, "_out": out_of_range, "_untrimmed": untrimmed})
+    profile = line_flags(lines, "copies", "_fractional", "_out", "_untrimmed").groupBy("landing_id").agg(
+        *line_counters(),
         F.sum("copies").alias("stored_rows"),
-        F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("copies") > 1).alias("repeated_lines"),
-        F.count_if(~_kept()).alias("null_score_lines"),
-        F.sum(fractional).cast("long").alias("fractional_scores"),
-        F.sum(out_of_range).cast("long").alias("out_of_range_scores"),
-        F.sum(untrimmed).cast("long").alias("untrimmed_categories"),
+        F.sum("_fractional").cast("long").alias("fractional_scores"),
+        F.sum("_out").cast("long").alias("out_of_range_scores"),
+        F.sum("_untrimmed").cast("long").alias("untrimmed_categories"),
     )
-    status = landing_status(landed_files, parse_fields(copies)).select("landing_id", "accepted")
-    cols = ["stored_rows", "lines", "repeated_lines", "null_score_lines", "fractional_scores",
-            "out_of_range_scores", "untrimmed_categories"]
-    return (status.join(profile, "landing_id", "left").fillna(0, subset=cols)
-            .select("landing_id", *cols, "accepted"))
+    return judged(landed_files, profile).select(
+        "landing_id", "stored_rows", "lines", "repeated_lines", "null_score_lines", "fractional_scores",
+        "out_of_range_scores", "untrimmed_categories", "accepted")
+
+
+def score_profile(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
+    """Per landing and score column: how many numbers it holds, their mean and range, to spot a score scale that drifted.
+
+    A line stored twice counts once. Landings without numbers have zero and nulls. Scores are dealt out by line before they
+    are averaged, so a large landing is spread over tasks.
+    """
+    scores = parse_fields(score_records).select(*LINE_KEY, *SCORE_FIELDS).distinct()
+    wide = scores.groupBy("landing_id").agg(*[F.struct(F.count(c).alias("numeric_scores"), F.avg(c).alias("mean_score"), F.min(c).alias("min_score"),
+                                                       F.max(c).alias("max_score")).alias(c) for c in SCORE_FIELDS])
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("score_column"), F.col(c).alias("found")) for c in SCORE_FIELDS])).alias("s")
+    return (landed_files.select("landing_id").join(wide, "landing_id", "left").select("landing_id", named)
+            .select("landing_id", "s.score_column", F.coalesce("s.found.numeric_scores", F.lit(0).cast("long")).alias("numeric_scores"),
+                    "s.found.mean_score", "s.found.min_score", "s.found.max_score"))
 
 
 def dedupe_landed_lines(score_records: DataFrame) -> DataFrame:

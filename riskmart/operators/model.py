@@ -32,6 +32,12 @@ FOREST_PARAMS = dict(numTrees=300, maxDepth=6, minInstancesPerNode=5, featureSub
 # cached with the rows instead of re-walking every tree on each pass.
 FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
 
+# Most rows that a fit reads, as the forest's work and the levels on the driver grow with them. Of more, a share is drawn by hash.
+FIT_ROWS = 2_000_000
+# Scored field combinations up to this size are sent to all tasks. Beyond it each is copied, so that a common one is no hot key.
+BROADCAST_BYTES = 64 << 20
+SALTS = 32
+
 # Stands in for a missing category so that "missing" is a level of its own.
 MISSING_LEVEL = "\u0000missing"
 
@@ -133,16 +139,21 @@ def risk_pipeline(**forest_overrides) -> Pipeline:
     ])
 
 
-def weighted_train_rows(split: DataFrame) -> DataFrame:
+def weighted_train_rows(split: DataFrame, max_rows: int = FIT_ROWS) -> DataFrame:
     """Train rows with their balanced class weight, in a fixed partitioning and order.
 
+    Of more than ``max_rows`` rows, about as many are drawn by a seeded hash of their key. Weights count all rows.
     A fixed partition count and in-partition order make the seeded fit
     repeatable on the same rows.
     """
     train = split.where(F.col("split") == "train")
-    weights = class_weights(train).select(LABEL, "weight")
+    weights = class_weights(train).checkpoint(eager=True)
+    rows = weights.agg(F.sum("train_rows")).first()[0] or 0
+    if rows > max_rows:
+        share = F.pmod(F.xxhash64(F.lit(SEED + 1), "landing_id", "line_no"), F.lit(1 << 20))
+        train = train.where(share < int((1 << 20) * max_rows / rows))
     n = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (train.join(F.broadcast(weights), LABEL)
+    return (train.join(F.broadcast(weights.select(LABEL, "weight")), LABEL)
             .select("landing_id", "line_no", *CATEGORY_FIELDS, F.col(LABEL).cast("double").alias(LABEL), "weight")
             .repartition(n, "landing_id", "line_no")
             .sortWithinPartitions("landing_id", "line_no"))
@@ -155,14 +166,20 @@ def fit_forest(train_rows: DataFrame, **forest_overrides) -> PipelineModel:
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """rows + probability (of class 1) + predicted_risk (1 exactly when probability > 0.5).
 
-    The forest runs once per distinct 5-tuple of category text; scores are
-    joined back null-safely (a small side, broadcast by adaptive execution
-    when its measured size allows).
+    The forest runs once per distinct 5-tuple of category text, and its scores are joined back null-safely. The
+    measured size of the scored tuples decides whether they are broadcast.
     """
     tuples = rows.select(*CATEGORY_FIELDS).distinct()
     scored = model.transform(tuples).select(
         *[F.col(c).alias(f"_s_{c}") for c in CATEGORY_FIELDS],
-        vector_to_array("probability")[1].alias("probability"))
-    cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(scored[f"_s_{c}"]) for c in CATEGORY_FIELDS])
-    joined = rows.join(scored, cond, "left").drop(*[f"_s_{c}" for c in CATEGORY_FIELDS])
-    return joined.withColumn("predicted_risk", (F.col("probability") > 0.5).cast("int"))
+        vector_to_array("probability")[1].alias("probability")).checkpoint(eager=True)
+    text = reduce(lambda a, b: a + b, [F.coalesce(F.octet_length(f"_s_{c}"), F.lit(0)) for c in CATEGORY_FIELDS])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in CATEGORY_FIELDS])
+    if (scored.agg(F.sum(text + 64)).first()[0] or 0) <= BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(scored), same, "left")
+    else:
+        scored = scored.withColumn("_s_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salted = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+        joined = salted.join(scored, same & (F.col("_salt") == F.col("_s_salt")), "left").drop("_salt", "_s_salt")
+    return (joined.drop(*[f"_s_{c}" for c in CATEGORY_FIELDS])
+            .withColumn("predicted_risk", (F.col("probability") > 0.5).cast("int")))

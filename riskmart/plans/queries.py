@@ -51,20 +51,12 @@ def _warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: tb.read_table(spark, root, name) for name in tb.WAREHOUSE_TABLES}
 
 
-def _lines_and_status(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    lf, sr = _bronze(spark, root)
-    lines = bronze.parsed_lines(sr)
-    return lines, bronze.landing_status(lf, lines)
-
-
 def _clean(spark: SparkSession, root: str) -> DataFrame:
-    lines, status = _lines_and_status(spark, root)
-    return bronze.clean_rows(lines, status)
+    return bronze.clean_bronze(*_bronze(spark, root))
 
 
 def _training(spark: SparkSession, root: str) -> DataFrame:
-    lines, status = _lines_and_status(spark, root)
-    return bronze.training_rows(lines, status)
+    return bronze.training_set(*_bronze(spark, root))
 
 
 def _model_root(spark: SparkSession, root: str) -> str:
@@ -111,7 +103,7 @@ def validate_landings(spark: SparkSession, root: str) -> DataFrame:
     and the accept decision. Rejected landings go to the quarantine with their reasons.
     """
     lk = Lake(fresh_dir(spark, "validate_landings"))
-    status = _lines_and_status(spark, root)[1].checkpoint(eager=True)
+    status = bronze.stored_status(*_bronze(spark, root)).checkpoint(eager=True)
     lake.quarantine(status, lk.quarantine, RUN_BATCH_ID)
     return bronze.decisions(status)
 
