@@ -197,6 +197,20 @@ def training_set(landed_files: DataFrame, score_records: DataFrame) -> DataFrame
     return training_rows(parse_fields(score_records), stored_status(landed_files, score_records)).distinct()
 
 
+def scored_training_set(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
+    """The training lines with their three scores, for other labels than the usual one."""
+    parseable = stored_status(landed_files, score_records).where("parseable").select("landing_id")
+    return parsed_lines(score_records).join(parseable, "landing_id", "left_semi").select(*LINE_KEY, *CATEGORY_FIELDS, *SCORE_FIELDS)
+
+
+def lines_before_scores(landed_files: DataFrame, score_records: DataFrame) -> DataFrame:
+    """Distinct lines that still lack a score, of landings without faults; these may have no complete line yet."""
+    faultless = (stored_status(landed_files, score_records).where("parseable and null_category_lines = 0 and over_length_lines = 0")
+                 .select("landing_id", F.col("file_name").alias("source_file")))
+    return (parse_fields(score_records).where(~_kept()).join(faultless, "landing_id")
+            .select(*LINE_KEY, "source_file", *CATEGORY_FIELDS).distinct())
+
+
 def check_score_range(score_records: DataFrame) -> DataFrame:
     """Per score column: distinct lines and lines whose score is missing or outside 0-100."""
     lines = parse_bronze_lines(score_records)

@@ -95,6 +95,20 @@ def at_risk_log_rows(numbered: DataFrame, log_time) -> DataFrame:
         F.lit(INTERVENTION_MESSAGE).alias("intervention_needed"))
 
 
+def at_risk_trend(log: DataFrame) -> DataFrame:
+    """Per day of the at-risk log: students in need, by subject, and the rows that repeated runs added.
+
+    A student counts once a day, with the scores logged last. Rows without a date or student are left out.
+    """
+    latest = F.max_by(F.struct("math_score", "reading_score"), "log_id")
+    students = (log.where("log_date is not null and student_id is not null").groupBy(F.to_date("log_date").alias("log_day"), "student_id")
+                .agg(latest.alias("last"), F.count(F.lit(1)).alias("rows")))
+    math, reading = below("last.math_score"), below("last.reading_score")
+    return students.groupBy("log_day").agg(
+        F.count(F.lit(1)).alias("students"), F.count_if(math & ~reading).alias("math_only"), F.count_if(reading & ~math).alias("reading_only"),
+        F.count_if(math & reading).alias("both_subjects"), (F.sum("rows") - F.count(F.lit(1))).alias("repeated_rows"))
+
+
 def stale_at_risk_entries(log: DataFrame, fact: DataFrame) -> DataFrame:
     """Log rows whose student key is gone (`missing`) or now holds other scores (`changed`)."""
     current = fact.select("student_id", F.col("math_score").alias("f_math"),

@@ -61,6 +61,18 @@ def new_interventions(staged: DataFrame, dim: DataFrame) -> DataFrame:
     return new_members(staged, dim, INTERVENTION_FIELDS).select(*INTERVENTION_FIELDS)
 
 
+def drifted_spellings(staged: DataFrame, dim: DataFrame, dimension: str, id_col: str, fields) -> DataFrame:
+    """Per landing, spellings that equal no member as written but match one once spaces and case are left out.
+
+    Rows are counted for each landing and spelling before they meet the dimension.
+    """
+    fields = list(fields)
+    texts = staged.groupBy("landing_id", *fields).agg(F.count(F.lit(1)).alias("staged_rows"))
+    return (with_match_keys(texts.join(dim.select(*fields).distinct(), fields, "left_anti"), fields)
+            .join(member_ids(dim, id_col, fields), _keys(fields))
+            .select(F.lit(dimension).alias("dimension"), "landing_id", F.array(*fields).alias("spelling"), F.col(id_col).alias("member_id"), "staged_rows"))
+
+
 def upsert_dimension(dim: DataFrame, staged: DataFrame, id_col: str, fields) -> DataFrame:
     """The dimension plus one row per new member, numbered after the largest id.
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from riskmart.operators.bronze import LINE_KEY
 from riskmart.schemas import CATEGORY_FIELDS, SCORE_FIELDS
 from riskmart.sources import fs
+from riskmart.sources.csv_files import landed_headers, landed_lines
 
 
 def write_once(df: DataFrame, final_path: str, partition_by: list[str] | None = None) -> bool:
@@ -35,11 +36,33 @@ def write_once(df: DataFrame, final_path: str, partition_by: list[str] | None =
     return fs.rename(spark, staging, final_path)
 
 
+def land_csv_files(csv_files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Land delivered files under ``root`` in the layout that the refresh jobs read: (landed_files, score_records), read back.
+
+    Both tables are write-once, so a rerun after a stop goes on where it ended.
+    """
+    spark, tables = csv_files.sparkSession, []
+    for name, rows in (("landed_files", landed_headers), ("score_records", landed_lines)):
+        write_once(rows(csv_files), f"{root}/{name}.parquet")
+        tables.append(spark.read.parquet(f"{root}/{name}.parquet"))
+    return tables[0], tables[1]
+
+
+def archive_files(csv_files: DataFrame, archive_root: str, run_date: dt.date, batch_id: str) -> None:
+    """Keep the whole text of every delivered file, with its digest, under the run date and batch (write-once)."""
+    write_once(csv_files.select("file_id", archive_name(run_date, batch_id).alias("archive_name"), "content", F.sha2("content", 256).alias("sha256")),
+               f"{archive_folder(archive_root, run_date, batch_id)}/files")
+
+
 def archive_name(run_date: dt.date, batch_id: str) -> F.Column:
     """`YYYY-MM-DD_<first 8 of batch>_<file name>`."""
     return F.concat(F.lit(f"{run_date:%Y-%m-%d}_{batch_id[:8]}_"), F.col("file_name"))
 
 
+def archive_folder(archive_root: str, run_date: dt.date, batch_id: str) -> str:
+    return f"{archive_root.rstrip('/')}/dt={run_date:%Y-%m-%d}/batch={batch_id}"
+
+
 def archive_bronze(spark: SparkSession, archive_root: str, landed_files: DataFrame, score_records: DataFrame,
                    run_date: dt.date, batch_id: str) -> DataFrame:
     """Copy every landing's raw lines, as landed, under the run date and batch; report the copies.
@@ -48,7 +71,7 @@ def archive_bronze(spark: SparkSession, archive_root: str, landed_files: DataFra
     per landing: archive name, header line and distinct archived lines, read
     back from the archive itself.
     """
-    folder = f"{archive_root.rstrip('/')}/dt={run_date:%Y-%m-%d}/batch={batch_id}"
+    folder = archive_folder(archive_root, run_date, batch_id)
     landings = landed_files.select("landing_id", "file_name", "exported_at", "landed_at", "header_line",
                                    archive_name(run_date, batch_id).alias("archive_name"))
     write_once(landings, f"{folder}/landings")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import at_risk_flag
-from riskmart.operators import bronze, evaluate, quality, reports, star
+from riskmart.operators import bronze, evaluate, quality, reports, star, versions
 from riskmart.operators.arrival import out_of_order_landings as overtaken_landings
 from riskmart.operators import model as M
 from riskmart.plans import lake, maintenance, refresh, training
@@ -508,6 +508,105 @@ def migrate_lineage(spark: SparkSession, root: str) -> DataFrame:
     return wh.table("fact_student_scores").select(*maintenance.MIGRATION_COLUMNS)
 
 
+# ---- delivered files -----------------------------------------------------------
+
+def land_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every data record of the delivered CSV files, landed in the layout that all refresh jobs read."""
+    return lake.land_csv_files(tb.read_table(spark, root, "csv_files"), fresh_dir(spark, "land_csv_files"))[1]
+
+
+def first_load_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The first published fact of a new installation that has nothing but delivered CSV files."""
+    lk = Lake(fresh_dir(spark, "first_load_from_csv"))
+    registry = training.ModelRegistry(spark, f"{lk.root}/models")
+    try:
+        refresh.first_load(spark, lk, tb.read_table(spark, root, "csv_files"), registry, RUN_BATCH_ID, RUN_TIME)
+    except refresh.NoAcceptedLanding:
+        pass
+    return refresh.current_fact(lk.warehouse(spark, f"{lk.root}/landed"))
+
+
+def compare_file_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What each corrected file changed: student records kept, added and removed against the version before it."""
+    files = tb.read_table(spark, root, "csv_files")
+    return versions.compare_versions(files, lake.land_csv_files(files, fresh_dir(spark, "compare_file_versions"))[1])
+
+
+# ---- after a refresh ------------------------------------------------------------
+
+def education_view_after_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """What the education view shows once a refresh has published, without being defined again."""
+    lk, wh = _fresh_warehouse(spark, root, "education_view_after_refresh")
+    wh.follow(reports.EDUCATION_VIEW, reports.EDUCATION_REPORT)
+    try:
+        refresh.medallion_refresh(spark, lk, root, *_bronze(spark, root), _context(spark, root))
+    except refresh.NoAcceptedLanding:
+        pass
+    return spark.table(reports.EDUCATION_VIEW)
+
+
+def replay_silver_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after a second refresh was taken back by replaying the first one's silver batch."""
+    lk, wh = _fresh_warehouse(spark, root, "replay_silver_batch")
+    landed, lines = _bronze(spark, root)
+    early = landed.where(F.col("landed_at") <= F.lit(INCREMENTAL_CUT))
+    for part, batch in ((early, RUN_BATCH_ID), (landed.join(early, "landing_id", "left_anti"), SECOND_BATCH_ID)):
+        try:
+            refresh.medallion_refresh(spark, lk, root, part, lines.join(part, "landing_id", "left_semi"), _context(spark, root, batch))
+        except refresh.NoAcceptedLanding:
+            pass
+    if any(r.batch_id == RUN_BATCH_ID for r in wh.records()):
+        refresh.replay_batch(spark, lk, root, RUN_BATCH_ID, RUN_TIME + dt.timedelta(days=1))
+    return refresh.current_fact(wh)
+
+
+def rescore_after_retrain(spark: SparkSession, root: str) -> DataFrame:
+    """Every published student with the flags of a model trained on earlier exports and of one trained on all."""
+    lk, _ = _fresh_warehouse(spark, root, "rescore_after_retrain")
+    landed, lines = _bronze(spark, root)
+    registry = training.ModelRegistry(spark, f"{lk.root}/models")
+    rows = _training(spark, root)
+    early = rows.join(landed.where(F.col("exported_at") < F.lit(INCREMENTAL_CUT)), "landing_id", "left_semi")
+    old, _ = training.train_risk_model(early, registry)
+    refresh.medallion_refresh(spark, lk, root, landed, lines, RunContext.create(old.model, old.version, RUN_BATCH_ID, RUN_TIME))
+    new, _ = training.train_risk_model(rows, registry)
+    return refresh.rescore_batch(spark, lk, root, RUN_BATCH_ID, new.model, new.version)
+
+
+# ---- more reports ------------------------------------------------------------------
+
+def flag_before_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Early warning: the model's risk for every line that still lacks a score."""
+    return M.score_rows(current_model(spark, root).model, bronze.lines_before_scores(*_bronze(spark, root)))
+
+
+def backtest_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month, how a model trained on exports before 2026 does on later ones."""
+    return training.backtest(_training(spark, root), tb.landed_files(spark, root), INCREMENTAL_CUT)
+
+
+def compare_risk_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk students and model quality with and without the writing score in the definition."""
+    return training.compare_definitions(bronze.scored_training_set(*_bronze(spark, root)))
+
+
+def at_risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Students in need per day of the at-risk log and subject, each counted once a day."""
+    return reports.at_risk_trend(tb.read_table(spark, root, "at_risk_report"))
+
+
+def landing_score_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean and range of every landing's scores, column by column."""
+    return bronze.score_profile(*_bronze(spark, root))
+
+
+def member_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings in accepted landings that match an existing member only without spaces and case."""
+    clean, w = _clean(spark, root).checkpoint(eager=True), _warehouse(spark, root)
+    return star.drifted_spellings(clean, w["dim_demographics"], "demographics", "demographic_id", DEMOGRAPHIC_FIELDS).unionByName(
+        star.drifted_spellings(clean, w["dim_interventions"], "interventions", "intervention_id", INTERVENTION_FIELDS))
+
+
 # ---- streams --------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:

@@ -25,6 +25,7 @@ from riskmart.operators import bronze, star
 from riskmart.operators.model import score_rows
 from riskmart.operators.numbering import next_id, number_rows
 from riskmart.plans import lake
+from riskmart.plans.training import UNKNOWN_VERSION, ModelRegistry, train_risk_model
 from riskmart.plans.warehouse import LoadRecord, Warehouse
 from riskmart.schemas import CATEGORY_FIELDS, DEMOGRAPHIC_FIELDS, FACT_COLUMNS, INTERVENTION_FIELDS
 
@@ -42,11 +43,11 @@ class RunContext:
     """One run's identity: batch id, UTC run time, and the model with its version."""
     batch_id: str
     run_time: dt.datetime
-    model: PipelineModel
+    model: PipelineModel | None
     model_version: str
 
     @staticmethod
-    def create(model: PipelineModel, model_version: str, batch_id: str | None = None,
+    def create(model: PipelineModel | None, model_version: str, batch_id: str | None = None,
                run_time: dt.datetime | None = None) -> "RunContext":
         run_time = run_time or dt.datetime.now(dt.timezone.utc)
         if run_time.tzinfo is None:
@@ -192,6 +193,73 @@ def medallion_refresh(spark: SparkSession, lk: Lake, base_dir: str, landed_files
         info={"run_time": ctx.run_time.isoformat(), "model_version": ctx.model_version, "staged_rows": staged_rows})
 
 
+def first_load(spark: SparkSession, lk: Lake, csv_files: DataFrame, registry: ModelRegistry, batch_id: str | None = None,
+               run_time: dt.datetime | None = None) -> LoadRecord:
+    """Start from delivered CSV files alone: an empty warehouse, landed files, a first model, and the first refresh.
+
+    The tables exist, without rows, before anything is loaded, and stay so if no file is accepted.
+    """
+    base = f"{lk.root}/landed"
+    wh = lk.warehouse(spark, base)
+    if wh.current() is None:
+        wh.create_empty()
+    landed, lines = lake.land_csv_files(csv_files, base)
+    ctx = RunContext.create(None, UNKNOWN_VERSION, batch_id, run_time)
+    lake.archive_files(csv_files, lk.archive, ctx.run_date, ctx.batch_id)
+    status = bronze.stored_status(landed, lines).checkpoint(eager=True)
+    if status.where("accepted").isEmpty():
+        lake.quarantine(status, lk.quarantine, ctx.batch_id)
+        raise NoAcceptedLanding(f"batch {ctx.batch_id}: no landing was accepted", status)
+    trained, _ = train_risk_model(bronze.training_set(landed, lines), registry)
+    return medallion_refresh(spark, lk, base, landed, lines, RunContext.create(trained.model, trained.version, ctx.batch_id, ctx.run_time))
+
+
+def _stored_batch(spark: SparkSession, lk: Lake, wh: Warehouse, batch_id: str) -> tuple[LoadRecord, DataFrame]:
+    """The load record of a refresh and its silver rows, numbered as its fact was."""
+    record = next((r for r in wh.records() if r.batch_id == batch_id.lower() and "run_time" in r.info), None)
+    if record is None:
+        raise ValueError(f"no refresh was published as batch {batch_id}")
+    day = dt.datetime.fromisoformat(record.info["run_time"]).astimezone(dt.timezone.utc).date()
+    landed = spark.read.parquet(f"{lake.archive_folder(lk.archive, day, record.batch_id)}/landings").select("landing_id", "landed_at")
+    silver = lake.read_silver_batch(spark, lk.silver, day, record.batch_id).join(landed, "landing_id")
+    return record, star.surrogate_row_ids(silver)
+
+
+def replay_batch(spark: SparkSession, lk: Lake, base_dir: str, batch_id: str, replay_time: dt.datetime) -> LoadRecord:
+    """Publish an earlier refresh's fact again, from its stored silver batch.
+
+    Keys, flags and lineage are those of that refresh; only ``load_date`` is new. Dimensions keep all members. An unknown
+    batch is an error and changes nothing.
+    """
+    wh = lk.warehouse(spark, base_dir)
+    tables = wh.tables()
+    record, rows = _stored_batch(spark, lk, wh, batch_id)
+    resolved = star.resolve_keys(rows, tables["dim_demographics"], tables["dim_interventions"])
+    fact = star.fact_rows(resolved, record.batch_id, replay_time, record.info["model_version"])
+    return wh.publish(tables, {"fact_student_scores": fact}, None, expected_fact_rows=record.info["staged_rows"],
+                      clean_tables=("fact_student_scores",), info={"job": "replay_batch", "replayed": record.batch_id})
+
+
+def rescore_batch(spark: SparkSession, lk: Lake, base_dir: str, batch_id: str, model: PipelineModel, model_version: str) -> DataFrame:
+    """Score the published students of a refresh again with another model and publish the new flags in one load.
+
+    Returns each student's line with the flags and versions of both models; the load keeps these rows as ``rescored``.
+    Nothing else in the fact changes.
+    """
+    wh = lk.warehouse(spark, base_dir)
+    tables = wh.tables()
+    _, rows = _stored_batch(spark, lk, wh, batch_id)
+    fact = tables["fact_student_scores"]
+    before = fact.select("student_id", F.col("predicted_risk").alias("previous_risk"), F.col("model_version").alias("previous_model_version"))
+    scored = score_rows(model, rows.select("landing_id", "line_no", "student_id", *CATEGORY_FIELDS)).join(before, "student_id")
+    changes = scored.select("landing_id", "line_no", "student_id", "previous_risk", "predicted_risk", "previous_model_version",
+                            F.lit(model_version).alias("model_version")).checkpoint(eager=True)
+    renewed = fact.drop("predicted_risk", "model_version").join(changes.select("student_id", "predicted_risk", "model_version"), "student_id")
+    record = wh.publish(tables, {"fact_student_scores": renewed.select(*FACT_COLUMNS)}, None, expected_fact_rows=fact.count(),
+                        extras={"rescored": changes}, info={"job": "rescore_batch", "model_version": model_version})
+    return spark.read.parquet(record.extras["rescored"])
+
+
 def _processed(status: DataFrame, ctx: RunContext) -> DataFrame:
     return status.select("landing_id", "accepted", F.lit(ctx.batch_id).alias("batch_id"))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskmart.functions.expressions import any_of, below, floor_div, safe_ratio
 from riskmart.operators import evaluate
 from riskmart.operators import model as M
 from riskmart.sources import fs
@@ -42,6 +43,12 @@ REGISTRY_SCHEMA = T.StructType([
 
 UNKNOWN_VERSION = "unknown"
 
+# Definitions of risk under discussion, with the scores of which one below the threshold is enough.
+RISK_DEFINITIONS = {
+    "MathScore < 50 OR ReadingScore < 50": ("math_score", "reading_score"),
+    "MathScore < 50 OR ReadingScore < 50 OR WritingScore < 50": ("math_score", "reading_score", "writing_score"),
+}
+
 
 def content_version(spark: SparkSession, saved_path: str) -> str:
     """12 hex digits of SHA-256 over a saved pipeline's content.
@@ -134,13 +141,9 @@ def train_risk_model(training: DataFrame, registry: ModelRegistry, trained_at: d
     train_rows = M.weighted_train_rows(split).checkpoint(eager=True)
     model = M.fit_forest(train_rows, **forest_overrides)
     test = split.where(F.col("split") == "test")
-    scored = M.score_rows(model, test).select(F.col(M.LABEL).alias("actual"), "probability",
-                                              F.col("predicted_risk").alias("predicted"))
-    cells = evaluate.cell_counts(scored).first()
-    auc = evaluate.roc_auc(scored, "actual", "probability").first()
+    roc_auc, precision, recall = _held_out_quality(model, split)
     sizes = split.groupBy("split").count().collect()
     size = {r["split"]: int(r["count"]) for r in sizes}
-    tp, fp, fn = cells["tp"], cells["fp"], cells["fn"]
     version, path = registry.save(model)
     row = {
         "model_version": version,
@@ -150,15 +153,66 @@ def train_risk_model(training: DataFrame, registry: ModelRegistry, trained_at: d
         "test_rows": size.get("test", 0),
         "at_risk_label_definition": LABEL_DEFINITION,
         "features": list(MODEL_FEATURE_NAMES),
-        "roc_auc": auc["roc_auc"],
-        "at_risk_precision": (tp / (tp + fp)) if tp + fp else 0.0,
-        "at_risk_recall": (tp / (tp + fn)) if tp + fn else 0.0,
+        "roc_auc": roc_auc,
+        "at_risk_precision": precision,
+        "at_risk_recall": recall,
         "model_path": path,
     }
     registry.register(row)
     return TrainedModel(model, version, path, row), test
 
 
+def backtest(training: DataFrame, landed_files: DataFrame, cut: dt.datetime, **forest_overrides) -> DataFrame:
+    """Fit on the landings exported before ``cut`` and measure the model on later ones, month by month.
+
+    Shows whether a model ages. All earlier rows are fitted, and no later one. Months are those of UTC.
+    """
+    day = F.date_from_unix_date(floor_div(F.unix_micros("exported_at"), F.lit(86_400_000_000)).cast("int"))
+    dated = training.join(landed_files.select("landing_id", (F.col("exported_at") < F.lit(cut)).alias("_earlier"),
+                                              F.trunc(day, "month").alias("month")), "landing_id").checkpoint(eager=True)
+    earlier = dated.where("_earlier").withColumn("split", F.lit("train"))
+    if earlier.isEmpty():
+        raise ValueError(f"no training row was exported before {cut}")
+    model = M.fit_forest(M.weighted_train_rows(earlier).checkpoint(eager=True), **forest_overrides)
+    scored = M.score_rows(model, dated.where("not _earlier")).select(
+        "month", F.col(M.LABEL).alias("actual"), "probability", F.col("predicted_risk").alias("predicted")).checkpoint(eager=True)
+    cells = evaluate.cell_counts(scored, group_cols=("month",))
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    return cells.join(evaluate.roc_auc(scored, "actual", "probability", ("month",)), "month").select(
+        "month", (tp + fp + tn + fn).alias("lines"), (tp + fn).alias("at_risk"), (tp + fp).alias("predicted_at_risk"),
+        safe_ratio(tp, tp + fp).alias("precision"), safe_ratio(tp, tp + fn).alias("recall"), "roc_auc")
+
+
+def compare_definitions(lines: DataFrame, **forest_overrides) -> DataFrame:
+    """Students at risk and the quality of a model, with and without the writing score in the definition of risk.
+
+    ``lines`` are training rows with their scores. Each definition labels, splits, weights and evaluates on its own; no model is
+    kept. Quality is null where all students have one label.
+    """
+    spark, rows = lines.sparkSession, []
+    for definition, scores in RISK_DEFINITIONS.items():
+        labelled = lines.withColumn(M.LABEL, F.when(any_of([below(c) for c in scores]), 1).otherwise(0))
+        counts = M.class_balance(labelled).first()
+        quality = (None, None, None)
+        if counts.at_risk and counts.not_at_risk:
+            split = M.stratified_split(labelled.checkpoint(eager=True)).checkpoint(eager=True)
+            model = M.fit_forest(M.weighted_train_rows(split).checkpoint(eager=True), **forest_overrides)
+            quality = _held_out_quality(model, split)
+        rows.append((definition, counts.at_risk + counts.not_at_risk, counts.at_risk, counts.at_risk_rate, *quality))
+    return spark.createDataFrame(rows, "definition string, students long, at_risk long, at_risk_rate double, roc_auc double, "
+                                       "at_risk_precision double, at_risk_recall double")
+
+
+def _held_out_quality(model: PipelineModel, split: DataFrame) -> tuple[float | None, float, float]:
+    """ROC AUC, precision and recall of the at-risk class on the test rows."""
+    scored = M.score_rows(model, split.where(F.col("split") == "test")).select(
+        F.col(M.LABEL).alias("actual"), "probability", F.col("predicted_risk").alias("predicted"))
+    cells = evaluate.cell_counts(scored).first()
+    auc = evaluate.roc_auc(scored, "actual", "probability").first()
+    tp, fp, fn = cells["tp"], cells["fp"], cells["fn"]
+    return auc["roc_auc"] if auc else None, tp / (tp + fp) if tp + fp else 0.0, tp / (tp + fn) if tp + fn else 0.0
+
+
 def registry_frame(spark: SparkSession, row: dict) -> DataFrame:
     """The registry row of one training run, in the reported column order."""
     df = spark.createDataFrame([row], REGISTRY_SCHEMA)

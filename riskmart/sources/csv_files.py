@@ -82,12 +82,3 @@ def landed_headers(csv_files: DataFrame) -> DataFrame:
     names = csv_files.select("file_id", "content").mapInArrow(_read(data=False), "landing_id long, header_line string")
     return (csv_files.select(F.col("file_id").alias("landing_id"), "file_name", "exported_at", "landed_at").join(names, "landing_id")
             .select(*LANDED_FILES.names))
-
-
-def land_csv_files(csv_files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write the files as landings under ``root``, in the layout that the refresh jobs read; return both tables read back."""
-    spark, tables = csv_files.sparkSession, []
-    for name, rows in (("landed_files", landed_headers(csv_files)), ("score_records", landed_lines(csv_files))):
-        rows.write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
-        tables.append(spark.read.parquet(f"{root}/{name}.parquet"))
-    return tables[0], tables[1]
