@@ -194,7 +194,7 @@ def medallion_refresh(spark: SparkSession, lk: Lake, base_dir: str, landed_files
 
 
 def first_load(spark: SparkSession, lk: Lake, csv_files: DataFrame, registry: ModelRegistry, batch_id: str | None = None,
-               run_time: dt.datetime | None = None) -> LoadRecord:
+               run_time: dt.datetime | None = None, **forest_overrides) -> LoadRecord:
     """Start from delivered CSV files alone: an empty warehouse, landed files, a first model, and the first refresh.
 
     The tables exist, without rows, before anything is loaded, and stay so if no file is accepted.
@@ -210,7 +210,7 @@ def first_load(spark: SparkSession, lk: Lake, csv_files: DataFrame, registry: Mo
     if status.where("accepted").isEmpty():
         lake.quarantine(status, lk.quarantine, ctx.batch_id)
         raise NoAcceptedLanding(f"batch {ctx.batch_id}: no landing was accepted", status)
-    trained, _ = train_risk_model(bronze.training_set(landed, lines), registry)
+    trained, _ = train_risk_model(bronze.training_set(landed, lines), registry, **forest_overrides)
     return medallion_refresh(spark, lk, base, landed, lines, RunContext.create(trained.model, trained.version, ctx.batch_id, ctx.run_time))
 
 
