@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm.hashing import slices
-from riskmart.llm.staging import ready
+from riskmart.llm.staging import ready, text_key, without_texts
 
 WINDOW_WORDS = 10
 #: Text of test items that is searched for at once.
@@ -140,10 +140,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return found.select(F.col("id").alias(id_col), "n_words", hit.alias("n_hit"), "spans", "items")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that hold a window of a test item."""
-    from riskmart.llm.staging import broadcast_if_small, written
-
-    found = find_leaks(docs, benchmark, id_col, text_col)
-    dropped = written(found.where("n_hit > 0").select(F.col(id_col).alias("_dropped")).distinct(), "leaks")
-    return docs.join(broadcast_if_small(dropped), F.col(id_col) == F.col("_dropped"), "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without texts that hold a window of a test item. Ids play no part, so they may be null or repeated."""
+    texts = docs.select(text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    return without_texts(docs, find_leaks(texts, benchmark, "key").where("n_hit > 0"), text_col, "leaks")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from riskmart.llm import hashing, worker
 from riskmart.llm.components import connected_components
-from riskmart.llm.staging import broadcast_if_small, ready, written
+from riskmart.llm.staging import broadcast_if_small, ready, text_key, written
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -317,16 +317,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("kept.id", "id").alias("component_id"))
 
 
-def _text_key(text: Column) -> Column:
-    """Tells apart the texts of rows that repeat an id."""
-    return F.xxhash64(F.coalesce(text, F.lit("")))
-
-
 def _grouped(docs: DataFrame, id_col: str, text_col: str, length: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(id, row, n, kept) for every row: the key of its text, its number of shingles, and the least (id, row) of its component."""
     spark: SparkSession = ready(docs.sparkSession)
     texts = _texts(docs, id_col, text_col)
-    keyed = _texts(docs.withColumn("row", _text_key(F.col(text_col))), id_col, text_col, "row")
+    keyed = _texts(docs.withColumn("row", text_key(F.col(text_col))), id_col, text_col, "row")
     described = written(keyed.mapInArrow(_describe(length), "id long, row long, n long, set_id long"), "shingle-sets")
     shared = (texts.mapInArrow(_by_document(length, _parts(described)), "part int, keys binary, places binary, ids binary")
               .groupBy("part").applyInArrow(_count_shared, "id long, n long").groupBy("id").agg(F.sum("n").alias("shared")))
@@ -359,7 +354,7 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     found = written(_grouped(docs, id_col, text_col).where("id is not null").select(
         "id", "row", (F.struct("id", "row") != F.col("kept")).alias("linked")), "groups")
-    same = (F.col(id_col) == F.col("_id")) & (_text_key(F.col(text_col)) == F.col("_row"))
+    same = (F.col(id_col) == F.col("_id")) & (text_key(F.col(text_col)) == F.col("_row"))
     dropped = found.where("linked").select(F.col("id").alias("_id"), F.col("row").alias("_row"))
     docs = docs.join(broadcast_if_small(dropped), same, "left_anti")
     repeated = written(found.where("linked is null or not linked").groupBy(F.col("id").alias("_id"), F.col("row").alias("_row"))

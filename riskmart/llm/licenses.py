@@ -1,8 +1,8 @@
 """Licence scan of a file tree.
 
 Texts are compared with templates by the cosine of sparse TF-IDF vectors without the commonest English words. Each template
-has a key word, and wherever a text has it, the window of the template's length around it is compared, across line
-ends. SPDX tags name their licence themselves. A file without a statement inherits the licence of the nearest directory
+has key words, so chosen that nothing without any of them can be similar enough. Wherever a text has one, the window of the
+template's length that has it in the same place is compared, across line ends. SPDX tags name their licence themselves. A file without a statement inherits the licence of the nearest directory
 above it that has a licence file. All of it is DataFrame expressions.
 """
 
@@ -25,6 +25,8 @@ TEMPLATES = (
     ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
+    *((license_, f"Licensed under {name}") for license_, name in (
+        ("MIT", "MIT"), ("Apache-2.0", "Apache 2.0"), ("ISC", "ISC"), ("MPL-2.0", "MPL 2.0"), ("GPL-2.0", "GPL 2.0"), ("GPL-3.0", "GPL 3.0"))),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("ISC", "Licensed under the ISC License"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
@@ -35,9 +37,12 @@ TEMPLATES = (
       for text in (f", version {version.removesuffix('.0')}",
                    f" as published by the Free Software Foundation, either version {version.removesuffix('.0')} of the License")),
     ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
     ("MPL-1.1", "Mozilla Public License, version 1.1"),
     ("EPL-2.0", "Eclipse Public License, version 2.0"),
     ("EPL-1.0", "Eclipse Public License, version 1.0"),
+    ("Zlib", "Licensed under the zlib License"),
+    ("Zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable"),
     ("BSL-1.0", "Boost Software License, Version 1.0"),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -51,8 +56,8 @@ TEMPLATES = (
         ("BY-NC", "Creative Commons Attribution-NonCommercial {} International License"), ("BY-NC", "Licensed under CC BY-NC {}"))),
     ("proprietary", "All rights reserved"),
 )
-#: Key words; the first of them that a template has is its own.
-KEYS = ("cc", "creative", "unencumbered", "permission", "redistribution", "license", "reserved")
+#: Words and numbers that are common in any text; they are key words only where others don't suffice.
+COMMON = ("as", "be", "by", "for", "from", "into", "no", "will", "0", "1", "2", "3", "4")
 #: Counts only in files that name no other licence, since most licence texts say so, too.
 LAST_RESORT = "proprietary"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
@@ -62,8 +67,19 @@ _WORD = "[a-z0-9]+"
 _SPDX = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]*[A-Za-z0-9])"
 
 
+def key_words(weights: dict[str, float]) -> list[str]:
+    """Words of a unit vector without any of which no other vector is similar enough."""
+    keys, rest = [], 1.0
+    for word in sorted(weights, key=lambda w: (w in COMMON, -weights[w], w)):
+        if rest < SIMILARITY ** 2:
+            break
+        keys.append(word)
+        rest -= weights[word] ** 2
+    return keys
+
+
 def template_vectors() -> tuple[list[tuple], dict[str, float], float]:
-    """Rows (key, place of the key, length, licence, weights of a unit vector), the rarity of words, and that of all others."""
+    """Rows (key word, its place, length, licence, weights of a unit vector), the rarity of words, and that of all others."""
     texts = [re.findall(_WORD, text.lower()) for _, text in TEMPLATES]
     counts = [Counter(w for w in words if w not in STOP_WORDS) for words in texts]
     spread = Counter(word for c in counts for word in c)
@@ -71,15 +87,15 @@ def template_vectors() -> tuple[list[tuple], dict[str, float], float]:
     rows = []
     for (license_, _), words, c in zip(TEMPLATES, texts, counts):
         norm = math.sqrt(sum((n * rarity[w]) ** 2 for w, n in c.items()))
-        key = next(k for k in KEYS if k in words)
-        rows.append((key, words.index(key), len(words), license_, {w: n * rarity[w] / norm for w, n in c.items()}))
+        weights = {w: n * rarity[w] / norm for w, n in c.items()}
+        rows += [(key, words.index(key), len(words), license_, weights) for key in key_words(weights)]
     return rows, rarity, 1 + math.log(1 + len(counts))
 
 
 def statements(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """(path, license, similarity): the licence whose template is most similar to a window of the file, if any is similar enough."""
     rows, rarity, other = template_vectors()
-    reach = max(length for _, _, length, _, _ in rows)
+    reach, keys = max(length for _, _, length, _, _ in rows), sorted({key for key, *_ in rows})
     templates = F.broadcast(files.sparkSession.createDataFrame(rows, "key string, place int, length int, license string, weights map<string,double>"))
     texts = files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     tagged = (texts.where(F.col("text").contains("SPDX-License-Identifier:"))
@@ -87,14 +103,14 @@ def statements(files: DataFrame, path_col: str = "path", text_col: str = "text")
               .select("path", F.regexp_replace("license", "-(only|or-later)$|[+]$", "").alias("license"), F.lit(1.0).alias("similarity")))
     plain = F.regexp_replace(F.lower("text"), "licence", "license")
     edge = F.array_repeat(F.lit(""), reach)
-    found = texts.where(F.col("text").rlike(r"(?i)\b(licence|" + "|".join(KEYS) + r")\b"))
+    found = texts.where(F.col("text").rlike(r"(?i)\b(licence|" + "|".join(keys) + r")\b"))
     # Inside an array of one, a text is split into words once for all windows.
     near = F.flatten(F.transform(F.array(F.concat(edge, F.regexp_extract_all(plain, F.lit(_WORD), 0), edge)), lambda words: F.transform(
-        F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.element_at(words, at).isin(*KEYS)),
+        F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.element_at(words, at).isin(*keys)),
         lambda at: F.slice(words, at - reach, 2 * reach + 1))))
     windows = (found.select("path", F.explode(near).alias("near")).withColumn("key", F.element_at("near", reach + 1)).join(templates, "key")
                .select("path", "license", "weights", F.filter(F.slice("near", reach + 1 - F.col("place"), F.col("length")),
-                                                              lambda w: ~w.isin("", *STOP_WORDS)).alias("words")))
+                                                              lambda w: ~w.isin(*STOP_WORDS)).alias("words")))
     rare = F.create_map(*(F.lit(x) for pair in rarity.items() for x in pair))
     value = lambda word: F.size(F.filter("words", lambda w: w == word)) * F.coalesce(F.element_at(rare, word), F.lit(other))
     total = lambda term: F.aggregate(F.array_distinct("words"), F.lit(0.0), lambda sum_, word: sum_ + term(word))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm import hashing, worker
-from riskmart.llm.staging import broadcast_if_small, ready, written
+from riskmart.llm.staging import broadcast_if_small, ready, text_key, without_texts, written
 
 THRESHOLD = 0.3
 WEIGHT_BITS = 18
@@ -148,7 +148,7 @@ def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def keep_good(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those predicted to be of low quality."""
-    bad = written(score(docs, weights, id_col, text_col).where("predicted = 0").select(F.col(id_col).alias("_dropped")).distinct(), "low-quality")
-    return docs.join(broadcast_if_small(bad), F.col(id_col) == F.col("_dropped"), "left_anti")
+def keep_good(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
+    """``docs`` without texts predicted to be of low quality. Ids play no part, so they may be null or repeated."""
+    texts = docs.select(text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    return without_texts(docs, score(texts, weights, "key").where("predicted = 0"), text_col, "low-quality")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.session import fresh_dir, ship_package
@@ -32,6 +32,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def text_key(text: Column) -> Column:
+    """Tells texts apart, whatever the ids of their rows. A null text is an empty one."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def ready(spark: SparkSession) -> SparkSession:
     """Make the package importable in Python workers, and send them texts in small batches.
 
@@ -42,3 +47,9 @@ def ready(spark: SparkSession) -> SparkSession:
     if spark.conf.get(_BATCH) == "10000":
         spark.conf.set(_BATCH, BATCH_ROWS)
     return spark
+
+
+def without_texts(docs: DataFrame, texts: DataFrame, text_col: str, purpose: str) -> DataFrame:
+    """``docs`` without the rows whose text has one of the keys in ``texts``, whatever their ids."""
+    dropped = written(texts.select(F.col("key").alias("_dropped")).distinct(), purpose)
+    return docs.join(broadcast_if_small(dropped), text_key(F.col(text_col)) == F.col("_dropped"), "left_anti")

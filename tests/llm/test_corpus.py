@@ -246,3 +246,25 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
         assert [got[k].n_links for k in range(400)] == linked.sum(axis=1).tolist()
         assert all(got[k].component_id == got[j].component_id for k, j in np.argwhere(linked).tolist())
         assert all(got[k].n_links == 0 and got[k].kept for k in range(900, 906))
+
+
+def test_short_statements_are_found_in_running_text(spark):
+    texts = {"see above. Licensed under MIT, by the team": "MIT", "this file is licensed under Apache 2.0 and others": "Apache-2.0", "Mit dem Rad": None,
+             "it is licensed under the zlib license since": "Zlib", "mit": None, "released in 2.0 for 1 person": None}
+    files = spark.createDataFrame([(f"{k}/file", t) for k, t in enumerate(texts)], "path string, text string")
+    got = {int(r.path.split("/")[0]): r.license for r in licenses.scan(files).collect()}
+    assert [got[k] for k in range(len(texts))] == list(texts.values())
+
+
+def test_the_pipeline_judges_texts_whatever_their_ids(spark, docs):
+    rows = [(1, " ".join(BASE[:30]), "s"), (1, " ".join(words(8, 30)), "s"), (None, " ".join(BASE[5:40]), "s"), (None, " ".join(words(9, 30)), "s"), (2, None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    items = spark.createDataFrame([("q", " ".join(BASE[10:25]))], "item_id string, text string")
+    kept = decontaminate.drop_leaks(frame, items).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([rows[1], rows[3], rows[4]], key=repr)
+    trained = quality.train(frame, spark.createDataFrame([(2, 0)], "doc_id long, quality int"))
+    weights = np.random.default_rng(1).normal(size=len(trained)) * 9
+    numbered = spark.createDataFrame([(k, r[1]) for k, r in enumerate(rows)], "doc_id long, text string")
+    good = [rows[r.doc_id] for r in quality.score(numbered, weights).where("predicted = 1").collect()]
+    assert 0 < len(good) < len(rows)
+    assert sorted(map(tuple, quality.keep_good(frame, weights).collect()), key=repr) == sorted(good, key=repr)
