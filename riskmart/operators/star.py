@@ -103,9 +103,9 @@ def resolve_keys(staged: DataFrame, dim_demographics: DataFrame, dim_interventio
 STAGED_ORDER = ["landed_at", "landing_id", "line_no"]
 
 
-def surrogate_row_ids(staged: DataFrame) -> DataFrame:
-    """student_id = 1..n over staged rows in (landed_at, landing_id, line_no) order."""
-    return number_rows(staged, STAGED_ORDER, "student_id", start=1)
+def surrogate_row_ids(staged: DataFrame, start: int = 1) -> DataFrame:
+    """student_id = start, start + 1, ... over staged rows in (landed_at, landing_id, line_no) order."""
+    return number_rows(staged, STAGED_ORDER, "student_id", start=start)
 
 
 def fact_rows(resolved: DataFrame, batch_id: str, load_time, model_version: str) -> DataFrame:

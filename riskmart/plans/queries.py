@@ -23,7 +23,7 @@ from riskmart.functions.expressions import at_risk_flag
 from riskmart.operators import bronze, evaluate, quality, reports, star, versions
 from riskmart.operators.arrival import out_of_order_landings as overtaken_landings
 from riskmart.operators import model as M
-from riskmart.plans import lake, maintenance, refresh, training
+from riskmart.plans import corrections, lake, maintenance, refresh, training
 from riskmart.plans.refresh import Lake, RunContext
 from riskmart.plans.warehouse import Warehouse
 from riskmart.schemas import DEMOGRAPHIC_FIELDS, FACT_COLUMNS, INTERVENTION_FIELDS
@@ -532,6 +532,19 @@ def compare_file_versions(spark: SparkSession, root: str) -> DataFrame:
     return versions.compare_versions(files, lake.land_csv_files(files, fresh_dir(spark, "compare_file_versions"))[1])
 
 
+def apply_corrected_files(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after a load of each file's first version and a second load of all corrected ones."""
+    lk, wh = _fresh_warehouse(spark, root, "apply_corrected_files")
+    registry = training.ModelRegistry(spark, f"{lk.root}/models")
+    before = wh.tables()
+    wh.publish(before, {"fact_student_scores": before["fact_student_scores"].limit(0)}, None, info={"job": "start without students"})
+    files = tb.read_table(spark, root, "csv_files")
+    first = versions.file_versions(files).where("previous_file_id is null").select("file_id")
+    corrections.apply_files(spark, lk, root, files.join(first, "file_id", "left_semi"), registry, RUN_BATCH_ID, RUN_TIME)
+    corrections.apply_files(spark, lk, root, files.join(first, "file_id", "left_anti"), registry, SECOND_BATCH_ID, RUN_TIME + dt.timedelta(days=1))
+    return refresh.current_fact(wh)
+
+
 # ---- after a refresh ------------------------------------------------------------
 
 def education_view_after_refresh(spark: SparkSession, root: str) -> DataFrame:

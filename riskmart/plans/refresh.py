@@ -142,7 +142,7 @@ def record_run_metrics(lk: Lake, batch_id: str, metrics: DataFrame) -> str:
 
 
 def load_star_schema(tables: dict[str, DataFrame], staged: DataFrame, batch_id: str, load_time: dt.datetime,
-                     model_version: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+                     model_version: str, first_student: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Grow both dimensions and build the new fact from scored staged rows (nothing written).
 
     Both upserts read the distinct category texts of the batch, counted in
@@ -152,7 +152,7 @@ def load_star_schema(tables: dict[str, DataFrame], staged: DataFrame, batch_id:
     texts = staged.groupBy(*CATEGORY_FIELDS).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
     demo = star.upsert_dimension(tables["dim_demographics"], texts, "demographic_id", DEMOGRAPHIC_FIELDS)
     intv = star.upsert_dimension(tables["dim_interventions"], texts, "intervention_id", INTERVENTION_FIELDS)
-    numbered = star.surrogate_row_ids(staged)
+    numbered = star.surrogate_row_ids(staged, first_student)
     resolved = star.resolve_keys(numbered, demo, intv)
     fact = star.fact_rows(resolved, batch_id, load_time, model_version)
     return demo, intv, fact
