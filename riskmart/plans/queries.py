@@ -638,7 +638,7 @@ def stream_landing_metrics(spark: SparkSession, root: str) -> DataFrame:
 def _bronze_stream(spark: SparkSession, root: str, purpose: str) -> landing_stream.BronzeStream:
     out, ckpt = _stream_dirs(spark, purpose)
     trained = current_model(spark, root)
-    stream = landing_stream.BronzeStream(spark, out, tb.landed_files(spark, root), trained.model,
+    stream = landing_stream.BronzeStream(spark, out, lambda: tb.landed_files(spark, root), trained.model,
                                          RUN_BATCH_ID, RUN_TIME)
     landing_stream.run_to_end(stream.start(tb.table_path(root, "score_records"), ckpt))
     return stream
