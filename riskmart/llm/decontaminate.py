@@ -2,25 +2,27 @@
 
 Every run of ten consecutive words of a test item is a window; an item with fewer
 words is one window. A Wu-Manber search over words finds all windows at
-once: a table over blocks of two words tells how far the search may jump from any position,
-blocks that end a window lead to the few windows with that end, and a direct comparison confirms them.
+once: a table over blocks of two words tells how far the search may jump from any position. Where a
+block may end a window, the hash of the words up to there leads to the windows that can match, and a direct comparison confirms them.
 
 The windows travel to every task in blocks of bounded size. A test set beyond that size is searched
-block by block, and the finds of a document are put together.
+block by block, and the finds of a document are put together. A block takes a few times the memory of its text.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.hashing import slices
+from riskmart.llm.hashing import sequence_hashes, slices, word_hashes
 from riskmart.llm.staging import ready, text_key, without_texts
 
 WINDOW_WORDS = 10
@@ -29,6 +31,7 @@ PATTERN_BYTES = 16 << 20
 
 # Digits, letters and all bytes of non-ASCII characters make words; A-Z become lower case.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
+_WORD_CODES = np.array([0 if c == 32 else c for c in _WORD_BYTES], dtype=np.uint8)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -36,70 +39,110 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+@dataclass
+class Words:
+    """The words of many texts in one run of bytes: where each word starts, and the first word of each text, both with the end."""
+    data: bytes
+    starts: np.ndarray
+    bounds: np.ndarray
+
+    def run(self, at: int, length: int) -> list[bytes]:
+        return words_of(self.data[self.starts[at]:self.starts[at + length]])
+
+
+def hashed_words(texts: list[bytes]) -> tuple[Words, np.ndarray]:
+    """The words of the texts and a hash for each."""
+    data = b"".join(text + b" " for text in texts)
+    starts, hashes = word_hashes(np.frombuffer(data or b" ", dtype=np.uint8), _WORD_CODES)
+    ends = np.cumsum([0] + [len(text) + 1 for text in texts])
+    return Words(data, np.append(starts, len(data)), np.searchsorted(starts, ends)), hashes
+
+
 class WindowSearch:
-    """Finds all windows of one length in a list of words."""
-
-    def __init__(self, length: int, windows: dict[tuple[bytes, ...], set[str]]) -> None:
-        self.length = length
-        self.block = min(2, length)
-        self.furthest = length - self.block + 1
-        self.jumps: dict[tuple[bytes, ...], int] = {}
-        self.endings: dict[tuple[bytes, ...], list[tuple[list[bytes], set[str]]]] = defaultdict(list)
-        for window, items in windows.items():
-            for end in range(self.block, length + 1):
-                part = window[end - self.block:end]
-                self.jumps[part] = min(self.jumps.get(part, self.furthest), length - end)
-            self.endings[window[-self.block:]].append((list(window), items))
-
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
-        """Start of each occurrence, in order, with the items that hold the window."""
-        jumps, furthest, length = self.jumps, self.furthest, self.length
-        at, n, pair = length, len(words), self.block == 2
-        while at <= n:
-            part = (words[at - 2], words[at - 1]) if pair else (words[at - 1],)
-            jump = jumps.get(part, furthest)
-            if jump:
-                at += jump
-                continue
-            found = words[at - length:at]
-            for window, items in self.endings[part]:
-                if window == found:
-                    yield at - length, items
-            at += 1
-
-
-def compile_windows(items: list[tuple[str | None, bytes]], length: int) -> list[WindowSearch]:
-    """One search for each length of windows in the given (item id, text) pairs."""
-    windows: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        words = words_of(text)
-        size = min(length, len(words))
-        for k in range(len(words) - size + 1 if size else 0):
-            windows[size][tuple(words[k:k + size])].update([] if item is None else [item])
-    return [WindowSearch(size, {w: set(i) for w, i in found.items()}) for size, found in sorted(windows.items())]
-
-
-def _scan(searches) -> Callable:
+    """Finds all windows of one length in the words of texts.
+
+    Windows are positions in the words of the test items, so a window takes two numbers, however long it is.
+    """
+
+    def __init__(self, length: int, items: Words, hashes: np.ndarray, windows: np.ndarray) -> None:
+        self.length, self.items, self.block = length, items, min(2, length)
+        # Blocks with an equal place in the table share the shortest jump, so no window is jumped over.
+        bits = min(24, max(12, 3 + len(windows).bit_length()))
+        self.cut = np.uint64(64 - bits)
+        self.jumps = np.full(1 << bits, length - self.block + 1, dtype=np.uint8)
+        places = sequence_hashes(hashes, self.block) >> self.cut
+        for before_end in range(length - self.block, -1, -1):
+            self.jumps[places[windows + (length - self.block - before_end)]] = before_end
+        keys = sequence_hashes(hashes, length)[windows]
+        order = np.argsort(keys, kind="stable")
+        keys, windows = keys[order], windows[order]
+        # A window that an item repeats is kept once.
+        item = np.searchsorted(items.bounds, windows, side="right")
+        fresh = np.ones(len(keys), dtype=bool)
+        fresh[1:] = (keys[1:] != keys[:-1]) | (item[1:] != item[:-1])
+        self.keys, self.windows = keys[fresh], windows[fresh]
+
+    def find(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+        """(text, start in it, items that hold the window) for each occurrence."""
+        jumps = self.jumps[sequence_hashes(hashes, self.block) >> self.cut].tobytes()
+        possible, texts = [], []
+        for text, (first, end) in enumerate(pairwise(words.bounds.tolist())):
+            at, last = first + self.length - self.block, end - self.block
+            while at <= last:
+                jump = jumps[at]
+                if jump:
+                    at += jump
+                else:
+                    possible.append(at - self.length + self.block)
+                    texts.append((text, first))
+                    at += 1
+        if not possible:
+            return
+        keys = sequence_hashes(hashes, self.length)[possible]
+        lows, highs = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
+        for k in np.flatnonzero(highs > lows).tolist():
+            found = words.run(possible[k], self.length)
+            same = [w for w in self.windows[lows[k]:highs[k]].tolist() if self.items.run(w, self.length) == found]
+            if same:
+                yield texts[k][0], possible[k] - texts[k][1], (np.searchsorted(self.items.bounds, same, side="right") - 1).tolist()
+
+
+def compile_windows(texts: list[bytes], length: int) -> list[WindowSearch]:
+    """One search for each length of windows in the texts of test items."""
+    items, hashes = hashed_words(texts)
+    counts = np.diff(items.bounds)
+    size, end = np.repeat(np.minimum(counts, length), counts), np.repeat(items.bounds[1:], counts)
+    starts = np.flatnonzero(np.arange(len(hashes)) + size <= end)
+    return [WindowSearch(int(n), items, hashes, starts[size[starts] == n]) for n in np.unique(size[starts])]
+
+
+def _joined(found: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Sorted spans, with those that overlap or touch put together."""
+    joined: list[dict[str, int]] = []
+    for lo, hi in sorted(found):
+        if joined and lo <= joined[-1]["end"]:
+            joined[-1]["end"] = max(joined[-1]["end"], hi)
+        else:
+            joined.append({"start": lo, "end": hi})
+    return joined
+
+
+def _scan(compiled) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, searches = compiled.value
         for batch in batches:
             for part in slices(batch, "text"):
-                counts, spans, items = [], [], []
-                for text in part.column("text"):
-                    words = words_of(text.as_py())
-                    found = [(at, at + s.length, ids) for s in searches.value for at, ids in s.find(words)]
-                    counts.append(len(words))
-                    items.append(sorted(set().union(*(x[2] for x in found))))
-                    joined: list[list[int]] = []
-                    for lo, hi, _ in sorted(found, key=lambda x: x[:2]):
-                        if joined and lo <= joined[-1][1]:
-                            joined[-1][1] = max(joined[-1][1], hi)
-                        else:
-                            joined.append([lo, hi])
-                    spans.append([{"start": lo, "end": hi} for lo, hi in joined])
+                words, hashes = hashed_words(part.column("text").to_pylist())
+                spans = [[] for _ in range(part.num_rows)]
+                items = [set() for _ in range(part.num_rows)]
+                for search in searches:
+                    for text, at, holders in search.find(words, hashes):
+                        spans[text].append((at, at + search.length))
+                        items[text].update(names[k] for k in holders if names[k] is not None)
                 yield pa.record_batch(
-                    [part.column("id"), part.column("row"), pa.array(counts, pa.int64()),
-                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                     pa.array(items, pa.list_(pa.string()))], ["id", "row", "n_words", "spans", "items"])
+                    [part.column("id"), part.column("row"), pa.array(np.diff(words.bounds), pa.int64()),
+                     pa.array(map(_joined, spans), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                     pa.array(map(sorted, items), pa.list_(pa.string()))], ["id", "row", "n_words", "spans", "items"])
     return run
 
 
@@ -124,9 +167,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
               "spans array<struct<start: long, end: long>>, items array<string>")
     scans = []
     for k in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toLocalIterator()
-        searches = spark.sparkContext.broadcast(compile_windows([(r[0], r[1].encode()) for r in chosen], length))
-        scans.append(texts.mapInArrow(_scan(searches), schema))
+        chosen = [(r[0], r[1].encode()) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toLocalIterator()]
+        compiled = spark.sparkContext.broadcast(([item for item, _ in chosen], compile_windows([text for _, text in chosen], length)))
+        scans.append(texts.mapInArrow(_scan(compiled), schema))
     found = scans[0]
     if blocks > 1:
         found = (reduce(DataFrame.unionAll, scans).groupBy("id", "row", "n_words")

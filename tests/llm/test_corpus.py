@@ -94,6 +94,22 @@ def test_leaks_are_found_in_any_number_of_blocks(spark, docs, none, monkeypatch)
     assert decontaminate.find_leaks(none, items).count() == 0 and decontaminate.drop_leaks(docs, items.limit(0)).count() == len(TEXTS)
 
 
+def test_window_search_equals_plain_comparison():
+    rng = random.Random(7)
+    for length in (1, 2, 3, 5, 10) * 12:
+        some = rng.sample([b"a", b"B", b"\xc3\xa9x", b"9", b"dd"], rng.randint(1, 5))
+        text = lambda most: b", ".join(rng.choices(some, k=rng.randint(0, most)))
+        texts, items = [text(30) for _ in range(6)], [text(14) for _ in range(4)]
+        words, hashes = decontaminate.hashed_words(texts)
+        found = sorted((t, at, s.length, k) for s in decontaminate.compile_windows(items, length) for t, at, held in s.find(words, hashes) for k in held)
+        plain = set()
+        for k, item in enumerate(map(decontaminate.words_of, items)):
+            size = min(length, len(item))
+            windows = [item[i:i + size] for i in range(len(item) - size + 1)] if size else []
+            plain |= {(t, at, size, k) for t, doc in enumerate(map(decontaminate.words_of, texts)) for at in range(len(doc)) if doc[at:at + size] in windows}
+        assert found == sorted(plain)
+
+
 def test_shared_lines_stay_in_the_last_document(spark, none):
     line = "A line that several documents share"
     rows = [(1, f"{line}\nown"), (2, f"  {line.upper()}\t\n{line}"), (3, f"x\n{line}\n{line}\n"), (4, "short\nshort"), (5, None), (6, "")]
