@@ -5,7 +5,7 @@ a threshold. Every link between different sets is found; copies of a set are
 joined once.
 
 1. Every shingle is counted over all documents. A set can link only if enough of
-   its shingles occur in other documents, too. The other sets are done.
+   its shingles occur in other documents, too. The other sets are done. Of copies, one document goes on.
 2. In each of these sets, the shingles are ordered from rare to frequent. Two sets that link must share one of
    the first ``n - ceil(t * n) + 1`` shingles in that order. An index of these shingles gives clusters of sets
    that may link. Sets whose sizes are too far apart are not clustered.
@@ -326,6 +326,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, length: int = SHINGLE_
     shared = (texts.mapInArrow(_by_document(length, _parts(described)), "part int, keys binary, places binary, ids binary")
               .groupBy("part").applyInArrow(_count_shared, "id long, n long").groupBy("id").agg(F.sum("n").alias("shared")))
     able = described.join(shared, "id").where(100 * F.col("shared") >= percent * F.col("n"))
+    # Of equal sets one document goes on: the one with the smallest id, as in the sets below.
+    able = able.groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     able = written(able.groupBy("id").agg(F.sum("n").alias("n")), "linkable")
     texts, parts = texts.join(broadcast_if_small(able.select("id")), "id", "left_semi"), _parts(able)
     keys = spark.sparkContext.broadcast(frequent_shingles(texts, length, parts))
