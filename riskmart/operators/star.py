@@ -108,6 +108,16 @@ def surrogate_row_ids(staged: DataFrame, start: int = 1) -> DataFrame:
     return number_rows(staged, STAGED_ORDER, "student_id", start=start)
 
 
+def build_fact(staged: DataFrame, dim_demographics: DataFrame, dim_interventions: DataFrame, batch_id: str, load_time,
+               model_version: str, first_student: int = 1) -> DataFrame:
+    """The fact of scored staged rows, whose members the dimensions hold.
+
+    Keys are resolved before rows are numbered, so the sort and the stored copy behind the numbers carry ids instead of texts.
+    """
+    resolved = resolve_keys(staged, dim_demographics, dim_interventions).drop(*DEMOGRAPHIC_FIELDS, *INTERVENTION_FIELDS)
+    return fact_rows(surrogate_row_ids(resolved, first_student), batch_id, load_time, model_version)
+
+
 def fact_rows(resolved: DataFrame, batch_id: str, load_time, model_version: str) -> DataFrame:
     """Fact rows from numbered, resolved, scored staged rows, with lineage stamped.
 

@@ -152,10 +152,7 @@ def load_star_schema(tables: dict[str, DataFrame], staged: DataFrame, batch_id:
     texts = staged.groupBy(*CATEGORY_FIELDS).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
     demo = star.upsert_dimension(tables["dim_demographics"], texts, "demographic_id", DEMOGRAPHIC_FIELDS)
     intv = star.upsert_dimension(tables["dim_interventions"], texts, "intervention_id", INTERVENTION_FIELDS)
-    numbered = star.surrogate_row_ids(staged, first_student)
-    resolved = star.resolve_keys(numbered, demo, intv)
-    fact = star.fact_rows(resolved, batch_id, load_time, model_version)
-    return demo, intv, fact
+    return demo, intv, star.build_fact(staged, demo, intv, batch_id, load_time, model_version, first_student)
 
 
 def medallion_refresh(spark: SparkSession, lk: Lake, base_dir: str, landed_files: DataFrame,
@@ -168,7 +165,7 @@ def medallion_refresh(spark: SparkSession, lk: Lake, base_dir: str, landed_files
     """
     wh = lk.warehouse(spark, base_dir)
     for rec in wh.records():
-        if rec.batch_id == ctx.batch_id:
+        if rec.batch_id == ctx.batch_id or ("landing_log" in rec.extras and rec.info["run_batch"] == ctx.batch_id):
             return rec
     tables = wh.tables()
     if skip_processed:
@@ -214,15 +211,37 @@ def first_load(spark: SparkSession, lk: Lake, csv_files: DataFrame, registry: Mo
     return medallion_refresh(spark, lk, base, landed, lines, RunContext.create(trained.model, trained.version, ctx.batch_id, ctx.run_time))
 
 
-def _stored_batch(spark: SparkSession, lk: Lake, wh: Warehouse, batch_id: str) -> tuple[LoadRecord, DataFrame]:
-    """The load record of a refresh and its silver rows, numbered as its fact was."""
-    record = next((r for r in wh.records() if r.batch_id == batch_id.lower() and "run_time" in r.info), None)
+@dataclass
+class StoredBatch:
+    """The silver rows of one published batch, with what its load recorded about them."""
+    batch_id: str
+    model_version: str
+    size: int
+    rows: DataFrame
+
+
+def stored_batch(spark: SparkSession, lk: Lake, wh: Warehouse, batch_id: str) -> StoredBatch:
+    """A batch of a refresh, or of one landing of a landing-by-landing refresh, also if later landings replaced its fact.
+
+    An unknown batch is an error.
+    """
+    batch_id = batch_id.lower()
+    record = next((r for r in wh.records() if r.batch_id == batch_id and "staged_rows" in r.info), None)
+    landing = None
     if record is None:
-        raise ValueError(f"no refresh was published as batch {batch_id}")
+        ledger = _ledger(wh)
+        landing = None if ledger is None else ledger.where((F.col("batch_id") == batch_id) & (F.col("status") == "published")).first()
+        if landing is None:
+            raise ValueError(f"no refresh was published as batch {batch_id}")
+        record = next(r for r in wh.records() if r.info.get("run_batch") == landing["run_batch"])
+    run = record.batch_id if landing is None else landing["run_batch"]
     day = dt.datetime.fromisoformat(record.info["run_time"]).astimezone(dt.timezone.utc).date()
-    landed = spark.read.parquet(f"{lake.archive_folder(lk.archive, day, record.batch_id)}/landings").select("landing_id", "landed_at")
-    silver = lake.read_silver_batch(spark, lk.silver, day, record.batch_id).join(landed, "landing_id")
-    return record, star.surrogate_row_ids(silver)
+    landed = spark.read.parquet(f"{lake.archive_folder(lk.archive, day, run)}/landings").select("landing_id", "landed_at")
+    silver = lake.read_silver_batch(spark, lk.silver, day, run)
+    if landing is not None:
+        silver = silver.where(F.col("landing_id") == landing["landing_id"])
+    return StoredBatch(batch_id, record.info["model_version"], record.info["staged_rows"] if landing is None else landing["fact_rows"],
+                       silver.join(landed, "landing_id"))
 
 
 def replay_batch(spark: SparkSession, lk: Lake, base_dir: str, batch_id: str, replay_time: dt.datetime) -> LoadRecord:
@@ -233,11 +252,10 @@ def replay_batch(spark: SparkSession, lk: Lake, base_dir: str, batch_id: str, re
     """
     wh = lk.warehouse(spark, base_dir)
     tables = wh.tables()
-    record, rows = _stored_batch(spark, lk, wh, batch_id)
-    resolved = star.resolve_keys(rows, tables["dim_demographics"], tables["dim_interventions"])
-    fact = star.fact_rows(resolved, record.batch_id, replay_time, record.info["model_version"])
-    return wh.publish(tables, {"fact_student_scores": fact}, None, expected_fact_rows=record.info["staged_rows"],
-                      clean_tables=("fact_student_scores",), info={"job": "replay_batch", "replayed": record.batch_id})
+    batch = stored_batch(spark, lk, wh, batch_id)
+    fact = star.build_fact(batch.rows, tables["dim_demographics"], tables["dim_interventions"], batch.batch_id, replay_time, batch.model_version)
+    return wh.publish(tables, {"fact_student_scores": fact}, None, expected_fact_rows=batch.size,
+                      clean_tables=("fact_student_scores",), info={"job": "replay_batch", "replayed": batch.batch_id})
 
 
 def rescore_batch(spark: SparkSession, lk: Lake, base_dir: str, batch_id: str, model: PipelineModel, model_version: str) -> DataFrame:
@@ -248,7 +266,7 @@ def rescore_batch(spark: SparkSession, lk: Lake, base_dir: str, batch_id: str, m
     """
     wh = lk.warehouse(spark, base_dir)
     tables = wh.tables()
-    _, rows = _stored_batch(spark, lk, wh, batch_id)
+    rows = star.surrogate_row_ids(stored_batch(spark, lk, wh, batch_id).rows)
     fact = tables["fact_student_scores"]
     before = fact.select("student_id", F.col("predicted_risk").alias("previous_risk"), F.col("model_version").alias("previous_model_version"))
     scored = score_rows(model, rows.select("landing_id", "line_no", "student_id", *CATEGORY_FIELDS)).join(before, "student_id")
@@ -304,6 +322,8 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
     accepted landing, and publishes them in one atomic commit together with
     a ledger row per landing. Landings already in the ledger are skipped,
     so a rerun after a stop resumes where the committed state ends.
+    Silver holds all landings of a run in one batch folder, in ranges of landings: one folder for each
+    landing would be millions of small files. ``stored_batch`` reads a single landing's batch from it.
     Returns one row per landing of the ledger.
     """
     wh = lk.warehouse(spark, base_dir)
@@ -315,26 +335,22 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
     prior_ledger = _ledger(wh)
     if prior_ledger is not None and landed_files.isEmpty():
         return prior_ledger.select("landing_id", "seq", "status", "fact_rows", "new_demographics", "new_interventions")
-    lake.archive_bronze(spark, lk.archive, landed_files, score_records, ctx.run_date, ctx.batch_id)
+    base_seq = 0 if prior_ledger is None else int(prior_ledger.agg(F.max("seq")).first()[0] or 0)
+    run_batch = ctx.batch_id
+    if any(r.info.get("run_batch") == run_batch for r in wh.records()):
+        # Later landings under an id that was published before get folders of their own, so that earlier ones stay.
+        run_batch = str(uuid.uuid5(uuid.NAMESPACE_OID, f"{ctx.batch_id}/{base_seq}"))
+    lake.archive_bronze(spark, lk.archive, landed_files, score_records, ctx.run_date, run_batch)
     lines = bronze.parsed_lines(score_records).checkpoint(eager=True)
-    status = bronze.landing_status(landed_files, lines)
-    base_seq = 0
-    prior = _ledger(wh)
-    if prior is not None:
-        base_seq = int(prior.agg(F.max("seq")).first()[0] or 0)
-    status = number_rows(status, ["landed_at", "landing_id"], "seq", start=base_seq + 1)
+    status = number_rows(bronze.landing_status(landed_files, lines), ["landed_at", "landing_id"], "seq", start=base_seq + 1)
     status = status.withColumn("batch_id", landing_batch_id(ctx.batch_id))
-    lake.quarantine(status, lk.quarantine, ctx.batch_id)
-    clean = bronze.clean_rows(lines, status).join(status.select("landing_id", "seq", "batch_id"), "landing_id")
-    scored = score_rows(ctx.model, clean).drop("probability").checkpoint(eager=True)
-    # One silver partition per landing's batch: range-partition on (seq, line_no)
-    # so each landing's rows sit in one or two tasks (few files per partition),
-    # while a landing with a third of all rows is still split by line.
-    (scored.repartitionByRange("seq", "line_no")
-     .select(*lake.SILVER_COLUMNS, F.lit(ctx.run_date).alias("dt"), "batch_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt", "batch_id").parquet(lk.silver))
-    record_run_metrics(lk, ctx.batch_id, run_metrics(status, scored))
+    lake.quarantine(status, lk.quarantine, run_batch)
+    # A landing with a third of all rows is still split by line.
+    ranged = (score_rows(ctx.model, bronze.clean_rows(lines, status)).repartitionByRange("landing_id", "line_no")
+              .sortWithinPartitions("landing_id", "line_no"))
+    silver = lake.write_silver(ranged, lk.silver, ctx.run_time, run_batch).drop("dt", "batch_id")
+    scored = silver.join(status.select("landing_id", "landed_at", "seq"), "landing_id")
+    record_run_metrics(lk, run_batch, run_metrics(status, scored))
     new_demo = _members_in_sequence(scored, tables["dim_demographics"], "demographic_id", DEMOGRAPHIC_FIELDS)
     new_intv = _members_in_sequence(scored, tables["dim_interventions"], "intervention_id", INTERVENTION_FIELDS)
     demo = tables["dim_demographics"].unionByName(new_demo.select(*tables["dim_demographics"].columns))
@@ -352,11 +368,11 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
                       .cast("long").alias("fact_rows"),
                       F.coalesce("new_demographics", F.lit(0)).cast("long").alias("new_demographics"),
                       F.coalesce("new_interventions", F.lit(0)).cast("long").alias("new_interventions"),
-                      "batch_id")
+                      "batch_id", F.lit(run_batch).alias("run_batch"))
               .checkpoint(eager=True))
     last = ledger.where(F.col("status") == "published").agg(F.max("seq")).first()[0]
     processed = ledger.select("landing_id", (F.col("status") == "published").alias("accepted"), "batch_id")
-    info = {"run_batch": ctx.batch_id, "run_time": ctx.run_time.isoformat()}
+    info = {"run_batch": run_batch, "run_time": ctx.run_time.isoformat(), "model_version": ctx.model_version}
     if last is None:
         # Every landing was rejected: no table changes, but the ledger is recorded so
         # a rerun does not judge these landings again.
@@ -364,9 +380,7 @@ def refresh_each_landing(spark: SparkSession, lk: Lake, base_dir: str, landed_fi
     else:
         last_rows = scored.where(F.col("seq") == last)
         last_batch = ledger.where(F.col("seq") == last).first()["batch_id"]
-        numbered = star.surrogate_row_ids(last_rows)
-        fact = star.fact_rows(star.resolve_keys(numbered, demo, intv), last_batch, ctx.load_time,
-                              ctx.model_version)
+        fact = star.build_fact(last_rows, demo, intv, last_batch, ctx.load_time, ctx.model_version)
         wh.publish(tables, {"dim_demographics": demo, "dim_interventions": intv, "fact_student_scores": fact},
                    last_batch, expected_fact_rows=last_rows.count(), clean_tables=("fact_student_scores",),
                    extras={"landing_log": ledger, "processed": processed}, info=info)

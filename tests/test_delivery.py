@@ -171,6 +171,26 @@ def test_an_earlier_batch_comes_back_and_a_new_model_changes_only_flags(spark, s
     assert {r.model_version for r in wh.table("fact_student_scores").collect()} == {"v9"}
 
 
+def test_the_batch_of_one_landing_comes_back(spark, sf0001, small_model):
+    lk = Lake(fresh_dir(spark, "landing-batches"))
+    run = RunContext.create(small_model, "first", ONE, RUN)
+    parts = [one_landing(spark, k, education, math) for k, education, math in ((1, "high school", "61"), (2, "some college", "62"), (3, "master's degree", "63"))]
+    (landed, lines), (more, more_lines), later = parts
+    refresh.refresh_each_landing(spark, lk, sf0001, landed.union(more), lines.union(more_lines), run)
+    # A later run under the same id leaves the rows of the earlier one in place.
+    ledger = refresh.refresh_each_landing(spark, lk, sf0001, *later, run)
+    assert sorted((r.landing_id, r.seq, r.status) for r in ledger.collect()) == [(1, 1, "published"), (2, 2, "published"), (3, 3, "published")]
+    silver = lake.read_silver(spark, lk.silver)
+    assert sorted(r.landing_id for r in silver.collect()) == [1, 1, 1, 2, 2, 2, 3, 3, 3] and silver.select("batch_id").distinct().count() == 2
+    wh = lk.warehouse(spark, sf0001)
+    assert [r.math_score for r in refresh.current_fact(wh).collect()] == [63] * 3
+    for landing, math in ((1, 61), (3, 63), (2, 62)):
+        batch = spark.range(landing, landing + 1).select(F.col("id").alias("landing_id")).select(refresh.landing_batch_id(ONE)).first()[0]
+        refresh.replay_batch(spark, lk, sf0001, batch, RUN + dt.timedelta(days=1))
+        fact = refresh.current_fact(wh).orderBy("student_id").collect()
+        assert [(r.student_id, r.math_score, r.batch_id, r.model_version) for r in fact] == [(k, math, batch, "first") for k in (1, 2, 3)]
+
+
 def test_later_exports_do_not_change_a_backtest(spark, sf0001):
     landed, rows = tb.landed_files(spark, sf0001), bronze.training_set(tb.landed_files(spark, sf0001), tb.score_records(spark, sf0001))
     cut = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
