@@ -83,6 +83,30 @@ def test_tiles_of_a_split_cluster_give_the_same_groups(docs, monkeypatch):
     assert {tuple(r) for r in jaccard_join.near_duplicates(docs).collect()} == whole
 
 
+def test_sets_with_one_phrase_in_common_do_not_meet():
+    rng = np.random.default_rng(5)
+    phrase = rng.integers(0, 1 << 62, 200).astype(np.uint64)
+    keys = np.concatenate([[*rng.integers(0, 1 << 62, 30).astype(np.uint64), *phrase[k:k + 2]] for k in range(199)] + [phrase[:32]] * 2)
+    sets = np.repeat(np.arange(201), 32)
+    shared = {}
+    for a, b, n, least in jaccard_join.paired_sets(keys.astype(np.uint64), sets, np.full(len(sets), 85), 75):
+        for pair in zip(a.tolist(), b.tolist(), n.tolist(), least.tolist()):
+            shared[pair[:2]] = (shared.get(pair[:2], (0,))[0] + pair[2], pair[3])
+    assert {pair for pair, (n, least) in shared.items() if n >= least} == {(199, 200)}
+
+
+def test_linked_sets_share_enough_leading_shingles_in_any_order():
+    rng = np.random.default_rng(6)
+    for percent in (10, 50, 75, 100):
+        for _ in range(200):
+            both, one, other = rng.integers(1, 60), rng.integers(0, 12), rng.integers(0, 12)
+            if 100 * both >= percent * (both + one + other):
+                order = rng.permutation(both + one + other)
+                a, b = (np.sort(order[k]) for k in (slice(0, both + one), np.r_[0:both, both + one:len(order)]))
+                common = np.intersect1d(*(x[:jaccard_join.leading_shingles(len(x), percent)] for x in (a, b)))
+                assert len(common) >= jaccard_join.least_shared(min(len(a), len(b)), percent)
+
+
 def test_leaks_are_found_in_any_number_of_blocks(spark, docs, none, monkeypatch):
     items = spark.createDataFrame([(1, " ".join(BASE[20:40])), (1, " ".join(BASE[20:40])), (2, "ONE two"), (3, None), (None, "xx yy"), (10, " ".join(BASE[30:41]))],
                                   "item_id long, text string")
