@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.model import stratified_split
 from riskmart.operators.numbering import number_rows
+from riskmart.sources import fs
 
 
 def skewed_rows(spark, n=5000):
@@ -59,3 +60,17 @@ def test_split_does_not_follow_line_order(spark):
     df = labelled(spark)
     test_lines = [r["line_no"] for r in stratified_split(df).where("split = 'test' and is_at_risk = 0").collect()]
     assert min(test_lines) < 200 and max(test_lines) > 1800
+
+
+def test_split_takes_the_first_rows_by_hash_and_keeps_no_sorted_copy(spark):
+    df = labelled(spark).withColumn("note", F.when(F.col("line_no") % 5 > 0, "x"))
+    before = set(checkpoints(spark))
+    got = stratified_split(df).where("split = 'test'").select("line_no")
+    order = Window.partitionBy("is_at_risk").orderBy(F.xxhash64(F.lit(42), "landing_id", "line_no"))
+    ranked = df.withColumn("rank", F.row_number().over(order)).withColumn("n", F.count("*").over(Window.partitionBy("is_at_risk")))
+    assert {r[0] for r in got.collect()} == {r[0] for r in ranked.where("rank <= floor(0.2 * n + 0.5)").select("line_no").collect()}
+    assert set(checkpoints(spark)) == before
+
+
+def checkpoints(spark) -> list[str]:
+    return [name for name in fs.list_children(spark, spark.sparkContext.getCheckpointDir()) if name.startswith("rdd-")]
