@@ -69,7 +69,7 @@ def apply_files(spark: SparkSession, lk: Lake, base_dir: str, csv_files: DataFra
         model, version = trained.model, trained.version
     else:
         model, version = registry.load(latest["model_version"]), latest["model_version"]
-    clean = bronze.clean_rows(bronze.parse_fields(lines), chosen).distinct()
+    clean = bronze.each_once(bronze.clean_rows(bronze.parse_fields(lines), chosen), lines)
     silver = lake.write_silver(score_rows(model, clean), lk.silver, ctx.run_time, ctx.batch_id)
     staged = silver.join(chosen.select("landing_id", "landed_at"), "landing_id")
     demo, intv, added = load_star_schema(tables, staged, ctx.batch_id, ctx.load_time, version, next_id(fact, "student_id"))

@@ -111,3 +111,12 @@ def test_score_range_check(spark):
     assert got["reading_score"] == (7, 0, True)
     assert got["writing_score"] == (7, 0, True)
     assert bronze.check_score_range(sr.where(F.lit(False))).where("passed").count() == 0
+
+
+def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(bronze, "ROWS_AT_ONCE", 50)
+    stored = spark.range(4000).select((F.col("id") % 2).alias("landing_id"), (F.col("id") % 1000 * 70_000).alias("line_no"), F.lit("a").alias("text"))
+    once = bronze.each_once(stored, stored)
+    sizes = [r["count"] for r in once.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 60
+    assert once.columns == stored.columns
