@@ -10,6 +10,8 @@ import binascii
 import os
 import random
 import re
+import sys
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -95,6 +97,23 @@ def test_sets_with_one_phrase_in_common_do_not_meet():
     assert {pair for pair, (n, least) in shared.items() if n >= least} == {(199, 200)}
 
 
+def test_pairs_do_not_grow_with_the_square_of_a_group():
+    rng = np.random.default_rng(7)
+    shingles = rng.integers(0, 1 << 62, 40).astype(np.uint64)
+    held = [rng.permutation(shingles)[:36] for _ in range(30)]
+    keys, sets, sizes = np.concatenate(held), np.repeat(np.arange(1, 31), 36), np.full(30 * 36, 100)
+    met, shared = {1}, {}
+    for a, b, n, least in jaccard_join.paired_with_first(keys, sets, sizes, 75):
+        shared |= dict(zip(zip(a.tolist(), b.tolist()), zip(n.tolist(), least.tolist())))
+    assert len(shared) < 4 * 30
+    met |= {b for (a, b), (n, least) in shared.items() if a == 1 and n >= least}
+    assert met == set(range(1, 31))
+    assert not sum(len(a) for a, *_ in jaccard_join.paired_sets(keys, sets, sizes, 75, np.ones(len(sets), np.int64)))
+    # Sets of other groups still meet.
+    apart = jaccard_join.paired_sets(keys, sets, sizes, 75, np.where(sets == 30, 0, 1))
+    assert {pair for a, b, *_ in apart for pair in zip(a.tolist(), b.tolist())} == {(k, 30) for k in range(1, 30)}
+
+
 def test_linked_sets_share_enough_leading_shingles_in_any_order():
     rng = np.random.default_rng(6)
     for percent in (10, 50, 75, 100):
@@ -206,6 +225,14 @@ def test_signs_beyond_ascii_keep_their_ids_beside_commas_and_full_stops():
     assert token_store.WordIds(library).encode(texts) == want
 
 
+def test_kept_words_leave_a_worker_its_memory():
+    token = SimpleNamespace(id=7)
+    held = token_store.WordIds(SimpleNamespace(model=SimpleNamespace(tokenize=lambda _: [token])))
+    for k in range(600_000):
+        assert held[f"word{k}"] == b"\x07\0\0\0"
+    assert sys.getsizeof(held) + sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in held.items()) < 50 << 20
+
+
 def test_packed_ids_come_back():
     ids = np.random.default_rng(1).integers(0, 2**32, 1000, dtype=np.uint32)
     assert (token_store.unpack(*token_store.pack(ids, block=64)) == ids).all() and len(token_store.unpack([], b"")) == 0
