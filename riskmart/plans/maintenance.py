@@ -16,6 +16,7 @@ from riskmart.operators import quality, reports, star
 from riskmart.operators.numbering import next_id, number_rows
 from riskmart.plans.warehouse import AuditFailed, LoadRecord, Warehouse
 from riskmart.schemas import DEMOGRAPHIC_FIELDS, FACT_COLUMNS, INTERVENTION_FIELDS
+from riskmart.session import ROWS_AT_ONCE, tasks_for
 
 MIGRATION_COLUMNS = ["student_id", "demographic_id", "intervention_id", "batch_id", "load_date",
                      "source_file", "model_version"]
@@ -72,8 +73,7 @@ def migrate_lineage(wh: Warehouse, migration_time: dt.datetime) -> LoadRecord:
     tables = wh.tables()
     merged = merge_members(tables)
     merged["fact_student_scores"] = backfill_lineage(merged["fact_student_scores"], migration_time)
-    natural = quality.check_unique({**tables, **merged}).where(F.col("table_name").startswith("dim_")
-                                                                      & F.col("key_name").contains(","))
+    natural = quality.check_unique({**tables, **merged}, {"dim_demographics", "dim_interventions"}).where(F.col("key_name").contains(","))
     bad = natural.where(F.col("excess_rows") > 0).collect()
     if bad:
         raise AuditFailed(f"dimension keys still not unique: {[r.asDict() for r in bad]}")
@@ -90,7 +90,7 @@ def identify_at_risk_students(wh: Warehouse, log_time: dt.datetime) -> DataFrame
     log = tables["at_risk_report"]
     first = next_id(log, "log_id")
     candidates = reports.at_risk_candidates(tables["fact_student_scores"])
-    numbered = number_rows(candidates, ["student_id"], "log_id", start=first)
+    numbered = number_rows(candidates, ["student_id"], "log_id", start=first, partitions=tasks_for(candidates, ROWS_AT_ONCE))
     rows = reports.at_risk_log_rows(numbered, log_time.replace(tzinfo=None) if log_time.tzinfo else log_time)
     record = wh.publish(tables, {}, None, appends={"at_risk_report": rows}, info={"job": "identify_at_risk_students"})
     segment = record.tables["at_risk_report"][-1]

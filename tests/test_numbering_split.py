@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from riskmart.operators import star
 from riskmart.operators.model import stratified_split
 from riskmart.operators.numbering import number_rows
 from riskmart.sources import fs
@@ -31,6 +32,16 @@ def test_number_rows_empty(spark):
     assert number_rows(df, ["k", "pos"], "n").count() == 0
 
 
+def test_students_are_numbered_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(star, "ROWS_AT_ONCE", 50)
+    staged = spark.range(2000).select(F.lit(1).alias("landed_at"), (F.col("id") % 3).alias("landing_id"), F.col("id").alias("line_no"))
+    numbered = star.surrogate_row_ids(staged)
+    # Each task writes the rows that it has sorted to a file of its own.
+    assert len(numbered.inputFiles()) > 20
+    expected = staged.withColumn("student_id", F.row_number().over(Window.orderBy(*star.STAGED_ORDER)))
+    assert numbered.select("line_no", "student_id").exceptAll(expected.select("line_no", "student_id")).count() == 0
+
+
 def labelled(spark, n=2003):
     return spark.range(n).select(
         (F.col("id") % 17).alias("landing_id"), F.col("id").alias("line_no"),
