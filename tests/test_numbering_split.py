@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskmart.operators import star
+from riskmart.operators import quality, star
 from riskmart.operators.model import stratified_split
 from riskmart.operators.numbering import number_rows
 from riskmart.sources import fs
@@ -42,6 +42,15 @@ def test_students_are_numbered_in_tasks_of_bounded_size(spark, monkeypatch):
     assert numbered.select("line_no", "student_id").exceptAll(expected.select("line_no", "student_id")).count() == 0
 
 
+def test_student_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_AT_ONCE", 50)
+    # Ids 0 to 9 come twice, and some are missing (made-up data).
+    fact = spark.range(2000).select(F.when(F.col("id") >= 1990, F.col("id") - 1990).when(F.col("id") != 77, F.col("id")).alias("student_id"))
+    counts = quality.check_unique({"fact_student_scores": fact}, {"fact_student_scores"})
+    assert [tuple(r) for r in counts.collect()] == [("fact_student_scores", "student_id", 10, 10)]
+    assert "RepartitionByExpression [k0" in (plan := counts._jdf.queryExecution().optimizedPlan().toString()) and "], 40" in plan
+
+
 def labelled(spark, n=2003):
     return spark.range(n).select(
         (F.col("id") % 17).alias("landing_id"), F.col("id").alias("line_no"),
