@@ -164,6 +164,14 @@ def test_landing_by_landing_matches_sequential_refreshes(spark, sf0001, small_mo
     assert again.count() == 5
 
 
+def test_landings_are_sorted_in_tasks_of_bounded_size(spark, sf0001, small_model, monkeypatch):
+    monkeypatch.setattr(refresh, "ROWS_AT_ONCE", 200)
+    lk = new_lake(spark, "bounded")
+    refresh.refresh_each_landing(spark, lk, sf0001, tb.landed_files(spark, sf0001), tb.score_records(spark, sf0001), ctx(small_model))
+    # Each task writes the rows that it has sorted to a file of its own.
+    assert len(lake.read_silver(spark, lk.silver).inputFiles()) > 16
+
+
 def test_archive_is_write_once_and_a_new_batch_adds_copies(spark, sf0001):
     from riskmart.plans import lake
     lf, sr = tb.landed_files(spark, sf0001), tb.score_records(spark, sf0001)
